@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vela.operators import bayes, evaluate, prepare, trees
+from vela.functions.vectors import dense_array
+from vela.operators import bayes, cluster, evaluate, prepare, topics, trees
 from vela.plans.workspace import FitFailed, Workspace
 from vela.session import fresh_dir
 
@@ -296,3 +297,448 @@ def tree_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Share of impurity reduction each feature earns across each data set's forest."""
     return trees.feature_importance(_nodes(_ws(spark, root), "forest"), per_tree=True)
+
+
+# --------------------------------------------------------------------------- k-means
+def _kmeans_models(ws: Workspace, k: int = cluster.KMEANS_K) -> dict:
+    def fit(ds):
+        return cluster.fit_kmeans(ws.fit_frame(ds["dataset_id"], "train"), k=k)
+
+    todo = [d for d in ws.datasets() if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
+    return ws.fit_all(("kmeans", k), todo, fit)
+
+
+def _centres(ws: Workspace, k: int = cluster.KMEANS_K) -> DataFrame:
+    def build():
+        rows = []
+        for ds_id, model in sorted(_fitted(_kmeans_models(ws, k)).items()):
+            rows += cluster.centre_rows(ds_id, model)
+        return ws.spark.createDataFrame(rows, cluster.CENTRE_SCHEMA)
+
+    return ws.memo(("centres", k), build)
+
+
+def _centre_bytes(ws: Workspace, k: int = cluster.KMEANS_K) -> int:
+    return sum(8 * k * int(d["n_features"]) for d in ws.datasets())
+
+
+def _assigned(ws: Workspace, k: int = cluster.KMEANS_K) -> DataFrame:
+    """Every usable row (train and test) with its nearest centre, persisted."""
+
+    def build():
+        rows = ws.usable().select("example_id", "dataset_id", "label", "part", "indices", "vals")
+        return cluster.assign(
+            rows, _centres(ws, k), _centre_bytes(ws, k), ["example_id", "dataset_id", "label", "part", "indices", "vals"]
+        )
+
+    return ws._persist(f"kmeans-assign-{k}", build)
+
+
+def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
+    """k-means (k 200, seed 1) per data set: centres found, rounds run and training cost."""
+    ws = _ws(spark, root)
+    return _kmeans_report(ws, cluster.KMEANS_K)
+
+
+def _kmeans_report(ws: Workspace, k: int) -> DataFrame:
+    models = _fitted(_kmeans_models(ws, k))
+    info = ws.spark.createDataFrame(
+        [(ds, k, len(m.clusterCenters()), int(m.summary.numIter)) for ds, m in sorted(models.items())],
+        "dataset_id int, k int, k_found int, iterations int",
+    )
+    cost = (
+        _assigned(ws, k).where(F.col("part") == "train").groupBy("dataset_id").agg(F.sum("distance").alias("cost"))
+    )
+    return info.join(cost, "dataset_id", "left").select(
+        "dataset_id", "k", "k_found", "iterations", F.coalesce("cost", F.lit(0.0)).alias("cost")
+    )
+
+
+def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest k-means centre and squared distance for each usable test example."""
+    return (
+        _assigned(_ws(spark, root))
+        .where(F.col("part") == "test")
+        .select("example_id", "dataset_id", "cluster", "distance")
+    )
+
+
+def kmeans_centers(spark: SparkSession, root: str) -> DataFrame:
+    """Every k-means centre, one coordinate per row."""
+    return _centres(_ws(spark, root)).select(
+        "dataset_id", "cluster", F.posexplode("centre").alias("feature_index", "value")
+    ).select("dataset_id", "cluster", F.col("feature_index").cast("int"), "value")
+
+
+def kmeans_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Training and test rows nearest to each centre, empty clusters included."""
+    ws = _ws(spark, root)
+    counts = _assigned(ws).groupBy("dataset_id", "cluster").agg(
+        F.count(F.when(F.col("part") == "train", 1)).alias("n_train"),
+        F.count(F.when(F.col("part") == "test", 1)).alias("n_test"),
+    )
+    ids = _centres(ws).select("dataset_id", "cluster")
+    return ids.join(counts, ["dataset_id", "cluster"], "left").select(
+        "dataset_id",
+        "cluster",
+        F.coalesce("n_train", F.lit(0).cast("bigint")).alias("n_train"),
+        F.coalesce("n_test", F.lit(0).cast("bigint")).alias("n_test"),
+    )
+
+
+def _widths(ws: Workspace) -> DataFrame:
+    return ws.table("datasets").select("dataset_id", "n_features")
+
+
+def _test_silhouette(ws: Workspace, k: int) -> DataFrame:
+    test = _assigned(ws, k).where(F.col("part") == "test")
+    return cluster.silhouette(test, _widths(ws), _centre_bytes(ws, k))
+
+
+def kmeans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split, fit k-means on train, assign test rows; report counts, centres found, cost, silhouette."""
+    ws = _ws(spark, root)
+    report = _kmeans_report(ws, cluster.KMEANS_K)
+    counts = prepare.split_counts(ws.usable())
+    sil = _test_silhouette(ws, cluster.KMEANS_K).select("dataset_id", "silhouette")
+    return (
+        counts.join(report, "dataset_id")
+        .join(sil, "dataset_id", "left")
+        .select("dataset_id", "n_rows", "n_train", "n_test", "k_found", "cost", "silhouette")
+    )
+
+
+def silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean silhouette of the labelled usable rows, taking each label as a cluster."""
+    ws = _ws(spark, root)
+    rows = ws.labelled().select("dataset_id", F.col("label_index").alias("cluster"), "indices", "vals")
+    est = sum(8 * ws.num_classes().get(d["dataset_id"], 0) * int(d["n_features"]) for d in ws.datasets())
+    return cluster.silhouette(rows, _widths(ws), est)
+
+
+KMEANS_SWEEP_KS = (2, 5, 10, 20, 50, 100, 200)
+
+
+def kmeans_k_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = KMEANS_SWEEP_KS) -> DataFrame:
+    """k-means for a range of k per data set: training cost and test silhouette, to choose k."""
+    ws = _ws(spark, root)
+    out = None
+    for k in ks:
+        rep = _kmeans_report(ws, k).join(
+            _test_silhouette(ws, k).select("dataset_id", "silhouette"), "dataset_id", "left"
+        ).select("dataset_id", "k", "k_found", "cost", "silhouette")
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def cluster_label_purity(spark: SparkSession, root: str) -> DataFrame:
+    """How well k-means clusters agree with the known labels on the test part."""
+    rows = _assigned(_ws(spark, root)).where((F.col("part") == "test") & F.col("label").isNotNull())
+    per_label = rows.groupBy("dataset_id", "cluster", "label").agg(F.count(F.lit(1)).alias("m"))
+    per_cluster = per_label.groupBy("dataset_id", "cluster").agg(F.max("m").alias("majority"), F.sum("m").alias("n"))
+    return per_cluster.groupBy("dataset_id").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.count(F.lit(1)).alias("n_clusters"),
+        (F.sum("majority") / F.sum("n")).alias("purity"),
+    )
+
+
+def kmeans_outliers(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The ``n`` test rows per data set farthest from their nearest centre."""
+    test = kmeans_assign(spark, root)
+    return prepare.top_rows_per_group(
+        test, ["dataset_id"], [F.col("distance").desc(), F.col("example_id").asc()], n
+    ).select("dataset_id", "rank", "example_id", "cluster", "distance")
+
+
+# --------------------------------------------------------------------------- Gaussian mixtures
+def _gmm_models(ws: Workspace) -> dict:
+    def fit(ds):
+        return cluster.fit_gmm(ws.fit_frame(ds["dataset_id"], "train"))
+
+    todo = [d for d in ws.datasets("real") if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
+    return ws.fit_all("gmm", todo, fit)
+
+
+def gmm_fit_errors(spark: SparkSession, root: str) -> list[str]:
+    """Messages of the real-valued data sets whose mixture fit failed."""
+    return fit_errors(_gmm_models(_ws(spark, root)))
+
+
+def gmm_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Every component (weight, mean, row-major covariance) of each fitted mixture."""
+    ws = _ws(spark, root)
+
+    def build():
+        rows = []
+        for ds_id, model in sorted(_fitted(_gmm_models(ws)).items()):
+            rows += cluster.component_rows(ds_id, model)
+        return ws.spark.createDataFrame(rows, cluster.COMPONENT_SCHEMA)
+
+    return ws.memo("gmm-components", build)
+
+
+def _gmm_scored(ws: Workspace, part: str) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    parts = []
+    for ds_id, model in sorted(_fitted(_gmm_models(ws)).items()):
+        rows = ws.fit_frame(ds_id, part)
+        scored = model.transform(rows).select(
+            "example_id",
+            "dataset_id",
+            "indices",
+            "vals",
+            "size",
+            F.col("prediction").cast("int").alias("prediction"),
+            vector_to_array("probability").alias("probabilities"),
+        )
+        parts.append(scored.withColumn("probability", F.col("probabilities")[F.col("prediction")]))
+    if not parts:
+        return ws.spark.createDataFrame(
+            [],
+            "example_id bigint, dataset_id int, indices array<int>, vals array<double>, size int, "
+            "prediction int, probabilities array<double>, probability double",
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def gmm_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Component posteriors and the likeliest component for each usable test row of a fitted mixture."""
+    return _gmm_scored(_ws(spark, root), "test").select(
+        "example_id", "dataset_id", "prediction", "probability", "probabilities"
+    )
+
+
+def project_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Mixture test predictions narrowed to the vector and the assigned component."""
+    return _gmm_scored(_ws(spark, root), "test").select("example_id", "dataset_id", "indices", "vals", "prediction")
+
+
+def gmm_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Components requested and mixing weights held by each fitted mixture."""
+    ws = _ws(spark, root)
+    rows = [
+        (ds, int(m.getK()), len(m.weights)) for ds, m in sorted(_fitted(_gmm_models(ws)).items())
+    ]
+    return spark.createDataFrame(rows, "dataset_id int, k int, n_weights int")
+
+
+def gmm_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows whose likeliest component is each component, empty ones included."""
+    ws = _ws(spark, root)
+    counts = _gmm_scored(ws, "train").groupBy("dataset_id", F.col("prediction").alias("component")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    ids = gmm_fit(spark, root).select("dataset_id", "component")
+    return ids.join(counts, ["dataset_id", "component"], "left").select(
+        "dataset_id", "component", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
+    )
+
+
+def gmm_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Total log-likelihood of each data set's training rows, from the last expectation step."""
+    ws = _ws(spark, root)
+    rows = [
+        (ds, int(ws.counts()[ds]["n_train"]), float(m.summary.logLikelihood))
+        for ds, m in sorted(_fitted(_gmm_models(ws)).items())
+    ]
+    return spark.createDataFrame(rows, "dataset_id int, n_train bigint, log_likelihood double")
+
+
+def gmm_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each component's weight, mean and covariance in long form (component, i, j)."""
+    comps = gmm_fit(spark, root)
+    d = F.expr("cast(sqrt(size(cov)) AS int)")
+    return comps.select(
+        "dataset_id", "component", "weight", "mean", "cov", F.posexplode("cov").alias("t", "cov_ij")
+    ).select(
+        "dataset_id",
+        "component",
+        (F.col("t") / d).cast("int").alias("i"),
+        (F.col("t") % d).cast("int").alias("j"),
+        "weight",
+        F.col("mean")[(F.col("t") / d).cast("int")].alias("mean_i"),
+        "cov_ij",
+    )
+
+
+def gmm_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split, fit a 200-component mixture on train; report the training summary per data set."""
+    ws = _ws(spark, root)
+    counts = prepare.split_counts(ws.usable())
+    summ = gmm_summary(spark, root).join(gmm_log_likelihood(spark, root).drop("n_train"), "dataset_id")
+    return counts.join(summ, "dataset_id").select(
+        "dataset_id", "n_rows", "n_train", "n_test", "k", "n_weights", "log_likelihood"
+    )
+
+
+def gmm_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows no component explains: the posterior is spread evenly over all components."""
+    ws = _ws(spark, root)
+    models = _fitted(_gmm_models(ws))
+    terms = []
+    for ds_id, model in sorted(models.items()):
+        terms += cluster.density_terms(ds_id, model)
+    terms_df = spark.createDataFrame(terms, cluster.DENSITY_SCHEMA)
+    flat = _gmm_scored(ws, "test").where(
+        F.col("probability") <= F.lit(1.0) / F.size("probabilities") + F.lit(1e-9)
+    ).withColumn("x", dense_array())
+    est = sum(8 * cluster.GMM_K * (int(d["n_features"]) ** 2 + int(d["n_features"])) for d in ws.datasets("real"))
+    return cluster.max_log_density(flat, terms_df, est, ["example_id", "dataset_id", "probability"])
+
+
+# --------------------------------------------------------------------------- LDA
+def _lda_models(ws: Workspace, k: int = topics.LDA_K) -> dict:
+    def fit(ds):
+        train = ws.fit_frame(ds["dataset_id"], "train").cache()
+        try:
+            topics.reject_bad_counts(train)
+            return topics.fit_lda(train, k=k)
+        finally:
+            train.unpersist()
+
+    todo = [d for d in ws.datasets("count") if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
+    return ws.fit_all(("lda", k), todo, fit)
+
+
+def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], empty_schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def lda_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Each topic's term distribution for every count data set (2 topics, 10 rounds)."""
+    ws = _ws(spark, root)
+    widths = {d["dataset_id"]: int(d["n_features"]) for d in ws.datasets()}
+    parts = [topics.topic_terms(m, ds, widths[ds]) for ds, m in sorted(_fitted(_lda_models(ws)).items())]
+    return _union(parts, "dataset_id int, topic int, feature_index int, weight double", spark)
+
+
+def lda_top_terms(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The ``n`` heaviest terms of each topic, ties to the lower feature index."""
+    terms = lda_fit(spark, root)
+    return prepare.top_rows_per_group(
+        terms, ["dataset_id", "topic"], [F.col("weight").desc(), F.col("feature_index").asc()], n
+    ).select("dataset_id", "topic", "rank", "feature_index", "weight")
+
+
+def lda_top_terms_named(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Top terms of each topic with their names from the feature catalogue."""
+    ws = _ws(spark, root)
+    names = ws.table("feature_names").select("dataset_id", "feature_index", F.col("name").alias("term")).dropDuplicates(
+        ["dataset_id", "feature_index"]
+    )
+    return lda_top_terms(spark, root, n).join(names, ["dataset_id", "feature_index"], "left").select(
+        "dataset_id", "topic", "rank", "feature_index", "weight", "term"
+    )
+
+
+def lda_doc_topics(spark: SparkSession, root: str, all_rows: bool = False) -> DataFrame:
+    """Topic mixture of each test document (or of every usable document)."""
+    ws = _ws(spark, root)
+    parts = [
+        topics.doc_topics(m, ws.fit_frame(ds, None if all_rows else "test"))
+        for ds, m in sorted(_fitted(_lda_models(ws)).items())
+    ]
+    return _union(parts, "example_id bigint, dataset_id int, topic int, weight double", spark)
+
+
+def _lda_bounds(ws: Workspace, k: int = topics.LDA_K, part: str | None = None) -> DataFrame:
+    """dataset_id, n_docs, n_tokens, log_likelihood over the chosen rows, one bound pass each."""
+
+    def build():
+        rows = []
+        for ds, m in sorted(_fitted(_lda_models(ws, k)).items()):
+            docs = ws.fit_frame(ds, part).cache()
+            try:
+                stats = docs.agg(
+                    F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
+                ).first()
+                ll = float(m.logLikelihood(docs)) if stats["n"] else 0.0
+            finally:
+                docs.unpersist()
+            rows.append((ds, int(stats["n"]), float(stats["t"] or 0.0), ll))
+        return ws.spark.createDataFrame(rows, "dataset_id int, n_docs bigint, n_tokens double, log_likelihood double")
+
+    return ws.memo(("lda-bounds", k, part), build)
+
+
+def lda_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Variational lower bound on the log-likelihood of every usable document."""
+    return _lda_bounds(_ws(spark, root))
+
+
+def lda_log_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Upper bound on per-token log perplexity of every usable document (-bound / tokens)."""
+    b = _lda_bounds(_ws(spark, root))
+    return b.select(
+        "dataset_id",
+        "n_tokens",
+        F.when(F.col("n_tokens") > 0, -F.col("log_likelihood") / F.col("n_tokens")).alias("log_perplexity"),
+    )
+
+
+def lda_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split, fit 2-topic LDA on train; report corpus bound and perplexity over all usable rows."""
+    ws = _ws(spark, root)
+    counts = prepare.split_counts(ws.usable())
+    b = _lda_bounds(ws)
+    return counts.join(b, "dataset_id").select(
+        "dataset_id",
+        "n_rows",
+        "n_train",
+        "n_test",
+        "n_tokens",
+        "log_likelihood",
+        F.when(F.col("n_tokens") > 0, -F.col("log_likelihood") / F.col("n_tokens")).alias("log_perplexity"),
+    )
+
+
+def lda_dominant_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty test documents by their dominant topic, empty topics included."""
+    ws = _ws(spark, root)
+    dt = lda_doc_topics(spark, root)
+    per_doc = dt.groupBy("example_id", "dataset_id").agg(
+        F.expr("array_sort(collect_list(struct(-weight AS w, topic AS t)))[0].t").alias("topic"),
+        F.sum("weight").alias("total"),
+    ).where(F.col("total") > 0)
+    counts = per_doc.groupBy("dataset_id", "topic").agg(F.count(F.lit(1)).alias("n_docs"))
+    ks = [(ds, t) for ds in sorted(_fitted(_lda_models(ws))) for t in range(topics.LDA_K)]
+    grid = spark.createDataFrame(ks, "dataset_id int, topic int")
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("dataset_id")
+    out = grid.join(counts, ["dataset_id", "topic"], "left").select(
+        "dataset_id", "topic", F.coalesce("n_docs", F.lit(0).cast("bigint")).alias("n_docs")
+    )
+    total = F.sum("n_docs").over(w)
+    return out.select("dataset_id", "topic", "n_docs", F.when(total > 0, F.col("n_docs") / total).alias("share"))
+
+
+LDA_SWEEP_KS = (2, 5, 10, 20)
+
+
+def lda_k_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = LDA_SWEEP_KS) -> DataFrame:
+    """Held-out log perplexity of LDA fits with several topic counts, to choose k."""
+    ws = _ws(spark, root)
+    parts = []
+    for k in ks:
+        b = _lda_bounds(ws, k, "test")
+        parts.append(
+            b.select(
+                "dataset_id",
+                F.lit(k).cast("int").alias("k"),
+                F.col("n_tokens").alias("n_test_tokens"),
+                "log_likelihood",
+                F.when(F.col("n_tokens") > 0, -F.col("log_likelihood") / F.col("n_tokens")).alias("log_perplexity"),
+            )
+        )
+    return _union(parts, "dataset_id int, k int, n_test_tokens double, log_likelihood double, log_perplexity double", spark)

@@ -17,10 +17,14 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        # The warehouse folder is the other location a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir (or "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach."
+            )
+        path = warehouse.rstrip("/") + "/_vela_work"
     return path.rstrip("/")
 
 
@@ -32,3 +36,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+# Largest model block (bytes) that is broadcast to every task; larger blocks are shuffle-joined.
+BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def join_block(rows: DataFrame, block: DataFrame, on, est_bytes: int, how: str = "inner") -> DataFrame:
+    """Join a per-data-set model block to rows, broadcasting it only when its size bound allows."""
+    if est_bytes <= BROADCAST_BYTES:
+        from pyspark.sql import functions as F
+
+        return rows.join(F.broadcast(block), on, how)
+    return rows.join(block, on, how)
