@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vela.functions.vectors import dense_array
-from vela.operators import bayes, cluster, evaluate, prepare, topics, trees
+from vela.operators import bayes, cluster, evaluate, prepare, profile, topics, trees
 from vela.plans.workspace import FitFailed, Workspace
 from vela.session import fresh_dir
 
@@ -742,3 +742,74 @@ def lda_k_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = LDA_SWEEP_
             )
         )
     return _union(parts, "dataset_id int, k int, n_test_tokens double, log_likelihood double, log_perplexity double", spark)
+
+
+# --------------------------------------------------------------------------- profiles
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Raw, distinct, usable and labelled counts, density and largest index per data set."""
+    ws = _ws(spark, root)
+    return profile.dataset_profile(ws.table("examples"), ws.usable(), _catalog_df(ws))
+
+
+def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Usable examples per class, flagging classes the catalogue does not declare."""
+    ws = _ws(spark, root)
+    return profile.label_distribution(ws.usable(), ws.table("label_names"))
+
+
+def feature_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-feature count, non-zeros, mean, sample deviation, min and max (absent = 0)."""
+    ws = _ws(spark, root)
+    return profile.feature_stats(ws.usable(), _catalog_df(ws))
+
+
+def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of every feature (absent = 0) within 1% rank error."""
+    ws = _ws(spark, root)
+    return profile.approx_feature_quantiles(ws.usable(), _catalog_df(ws))
+
+
+def duplicate_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Example ids delivered more than once."""
+    return profile.duplicate_examples(_ws(spark, root).table("examples"))
+
+
+def conflicting_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Identical feature vectors carrying different labels within a data set."""
+    return profile.conflicting_labels(_ws(spark, root).usable())
+
+
+def late_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Per data set and observation day: examples landing more than a day after observation."""
+    return profile.late_examples(_ws(spark, root).table("examples"))
+
+
+def approx_distinct_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct feature vectors per data set."""
+    return profile.approx_distinct_vectors(_ws(spark, root).usable())
+
+
+def approx_top_terms(spark: SparkSession, root: str, m: int = 20) -> DataFrame:
+    """The ``m`` most frequent terms of each count data set by total count."""
+    ws = _ws(spark, root)
+    return profile.top_terms(ws.usable().where(F.col("kind") == "count"), m)
+
+
+def vector_index(spark: SparkSession, root: str, max_categories: int = 20) -> DataFrame:
+    """Low-cardinality features with a category code per value."""
+    ws = _ws(spark, root)
+    return profile.vector_index(ws.usable(), _catalog_df(ws), max_categories)
+
+
+def bayes_top_features(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` features with the highest log frequency in each Naive Bayes class, named."""
+    ws = _ws(spark, root)
+    names = ws.table("feature_names").select("dataset_id", "feature_index", "name").dropDuplicates(
+        ["dataset_id", "feature_index"]
+    )
+    top = prepare.top_rows_per_group(
+        _bayes_model(ws), ["dataset_id", "label_index"], [F.col("log_theta").desc(), F.col("feature_index").asc()], n
+    )
+    return top.join(names, ["dataset_id", "feature_index"], "left").select(
+        "dataset_id", "label_index", "rank", "feature_index", "log_theta", "name"
+    )
