@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from vela.functions.vectors import dense_array
 from vela.operators import bayes, cluster, evaluate, prepare, profile, topics, trees
 from vela.plans.workspace import FitFailed, Workspace
-from vela.session import fresh_dir
+from vela.functions import libsvm as libsvm_fx
+from vela.sources import libsvm, sinks
+from vela.session import fresh_dir, work_dir
 
 
 def _ws(spark: SparkSession, root: str) -> Workspace:
@@ -813,3 +815,189 @@ def bayes_top_features(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     return top.join(names, ["dataset_id", "feature_index"], "left").select(
         "dataset_id", "label_index", "rank", "feature_index", "log_theta", "name"
     )
+
+
+# --------------------------------------------------------------------------- LIBSVM deliveries
+def libsvm_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery read on its own as labelled sparse vectors; a bad line fails its delivery."""
+    ws = _ws(spark, root)
+    rows, _failures = libsvm.scan(ws.table("svm_files"), ws.table("svm_lines"))
+    return rows
+
+
+def libsvm_scan_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that failed the scan, with their first bad line number."""
+    ws = _ws(spark, root)
+    return libsvm.scan(ws.table("svm_files"), ws.table("svm_lines"))[1]
+
+
+def _ingested(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    def build():
+        curated, quarantine = libsvm.ingest(ws.table("svm_files"), ws.table("svm_lines"))
+        base = fresh_dir(ws.spark, "vela-ingest")
+        curated.write.partitionBy("dataset_id").parquet(f"{base}/curated")
+        quarantine.write.parquet(f"{base}/quarantine")
+        return ws.spark.read.parquet(f"{base}/curated"), ws.spark.read.parquet(f"{base}/quarantine")
+
+    return ws.memo("ingest", build)
+
+
+def libsvm_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The curated vector table loaded from the latest delivery of each file name."""
+    curated, _ = _ingested(_ws(spark, root))
+    return curated.select("file_name", "line_no", "file_id", "dataset_id", "label", "size", "indices", "vals")
+
+
+def libsvm_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Bad lines of the latest deliveries, with file_id, line_no and raw text."""
+    return _ingested(_ws(spark, root))[1]
+
+
+def file_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Good, bad and skipped lines of every delivery against its announced count, plus its width."""
+    ws = _ws(spark, root)
+    return libsvm.reconcile(ws.table("svm_files"), ws.table("svm_lines"))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """File names delivered more than once and whether the deliveries are identical."""
+    ws = _ws(spark, root)
+    return libsvm.redelivered(ws.table("svm_files"), ws.table("svm_lines"))
+
+
+# --------------------------------------------------------------------------- sinks and persistence
+def write_predictions(spark: SparkSession, root: str, table_root: str) -> DataFrame:
+    """Write every classifier's test predictions partitioned by data set and model.
+
+    Returns one row per written partition with the rows now current in it.
+    """
+    preds = _all_predictions(_ws(spark, root)).select(
+        "example_id", "dataset_id", "model", "label_index", "prediction", "confidence"
+    )
+    run = sinks.write_run(preds, table_root, ["dataset_id", "model"])
+    current = sinks.read_current(spark, table_root, ["dataset_id", "model"])
+    written = current.where(F.col("run") == run)
+    return written.groupBy("dataset_id", "model").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def predictions_write(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions table under the work folder; a rerun supersedes each written partition."""
+    ws = _ws(spark, root)
+    return write_predictions(spark, root, f"{work_dir(spark)}/vela-predictions-{ws._digest()}")
+
+
+def export_libsvm(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Write each data set's labelled usable examples as LIBSVM text, one folder per data set.
+
+    Returns dataset_id, n_lines, n_entries, width (largest 1-based index written).
+    """
+    ws = _ws(spark, root)
+    rows = ws.labelled().select(
+        "dataset_id", libsvm_fx.format_line().alias("value"), F.size("indices").alias("k"), F.array_max("indices").alias("m")
+    ).cache()
+    try:
+        run = sinks.new_run_id()
+        rows.select("dataset_id", "value").write.partitionBy("dataset_id").text(f"{out_root.rstrip('/')}/run={run}")
+        stats = rows.groupBy("dataset_id").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("k").cast("bigint").alias("n_entries"),
+            F.coalesce(F.max("m") + 1, F.lit(0)).cast("int").alias("width"),
+        )
+        return spark.createDataFrame(stats.collect(), "dataset_id int, n_lines bigint, n_entries bigint, width int")
+    finally:
+        rows.unpersist()
+
+
+def libsvm_export(spark: SparkSession, root: str) -> DataFrame:
+    """LIBSVM export of every data set under the work folder."""
+    ws = _ws(spark, root)
+    return export_libsvm(spark, root, f"{work_dir(spark)}/vela-export-{ws._digest()}")
+
+
+def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """Save every fitted model, load it in a new session and rescore the test part.
+
+    Reports per data set and model the rows scored, the rows whose class, cluster,
+    component or dominant topic agrees, and the largest absolute difference in any
+    returned probability, confidence, distance or topic weight.
+    """
+    from pyspark.ml.clustering import GaussianMixtureModel, KMeansModel, LocalLDAModel
+
+    ws = _ws(spark, root)
+    fresh = spark.newSession()
+    out = []
+
+    def compare(ds, model, a: DataFrame, b: DataFrame, key: str, vals: str):
+        j = a.alias("a").join(b.alias("b"), "example_id")
+        r = j.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col(f"a.{key}") == F.col(f"b.{key}"), 1)).alias("same"),
+            F.max(F.abs(F.col(f"a.{vals}") - F.col(f"b.{vals}"))).alias("d"),
+        ).first()
+        out.append((ds, model, int(r["n"]), int(r["same"]), float(r["d"] or 0.0)))
+
+    for kind, loader in (("tree", trees.load_tree), ("forest", trees.load_forest)):
+        for ds, (model, path) in sorted(_fitted(_fit_classifier(ws, kind)).items()):
+            test = ws.fit_frame(ds, "test", labelled=True)
+            again = loader(path)
+            a = trees.predictions(model, test, ["example_id"])
+            b = trees.predictions(again, test, ["example_id"])
+            compare(ds, kind, a, b, "prediction", "confidence")
+
+    # Naive Bayes: the model is its parameter table; reload it from storage in the new session.
+    nb_path = fresh_dir(spark, "vela-model-bayes")
+    _bayes_model(ws).write.parquet(nb_path)
+    nb_again = fresh.read.parquet(nb_path)
+    test_nb = ws.labelled().where((F.col("part") == "test") & (F.col("kind") == "count"))
+    a = bayes.predict(test_nb, _bayes_model(ws), ["example_id", "dataset_id"], _bayes_model_bytes(ws))
+    b = bayes.predict(test_nb, nb_again, ["example_id", "dataset_id"], _bayes_model_bytes(ws))
+    for ds in sorted({d["dataset_id"] for d in ws.datasets("count")}):
+        compare(ds, "bayes", a.where(F.col("dataset_id") == ds), b.where(F.col("dataset_id") == ds), "prediction", "probability")
+
+    for ds, model in sorted(_fitted(_kmeans_models(ws)).items()):
+        path = fresh_dir(spark, f"vela-model-kmeans-{ds}")
+        model.write().save(path)
+        again = KMeansModel.load(path)
+        test = ws.fit_frame(ds, "test")
+        rows = test.select("example_id", "dataset_id", "indices", "vals")
+        cen_a = spark.createDataFrame(cluster.centre_rows(ds, model), cluster.CENTRE_SCHEMA)
+        cen_b = fresh.createDataFrame(cluster.centre_rows(ds, again), cluster.CENTRE_SCHEMA)
+        est = _centre_bytes(ws)
+        compare(
+            ds, "kmeans",
+            cluster.assign(rows, cen_a, est, ["example_id"]),
+            cluster.assign(rows, cen_b, est, ["example_id"]),
+            "cluster", "distance",
+        )
+
+    from pyspark.ml.functions import vector_to_array
+
+    for ds, model in sorted(_fitted(_gmm_models(ws)).items()):
+        path = fresh_dir(spark, f"vela-model-gmm-{ds}")
+        model.write().save(path)
+        again = GaussianMixtureModel.load(path)
+        test = ws.fit_frame(ds, "test")
+        sa = model.transform(test).select("example_id", "prediction", F.posexplode(vector_to_array("probability")).alias("k", "p"))
+        sb = again.transform(test).select("example_id", "prediction", F.posexplode(vector_to_array("probability")).alias("k", "p"))
+        j = sa.alias("a").join(sb.alias("b"), ["example_id", "k"])
+        r = j.agg(
+            F.count_distinct("example_id").alias("n"),
+            F.count_distinct(F.when(F.col("a.prediction") == F.col("b.prediction"), F.col("example_id"))).alias("same"),
+            F.max(F.abs(F.col("a.p") - F.col("b.p"))).alias("d"),
+        ).first()
+        out.append((ds, "gmm", int(r["n"]), int(r["same"]), float(r["d"] or 0.0)))
+
+    for ds, model in sorted(_fitted(_lda_models(ws)).items()):
+        path = fresh_dir(spark, f"vela-model-lda-{ds}")
+        model.write().save(path)
+        again = LocalLDAModel.load(path)
+        test = ws.fit_frame(ds, "test")
+        ta = topics.doc_topics(model, test)
+        tb = topics.doc_topics(again, test)
+        j = ta.alias("a").join(tb.alias("b"), ["example_id", "topic"])
+        dom = lambda t: t.groupBy("example_id").agg(F.expr("array_sort(collect_list(struct(-weight AS w, topic AS t)))[0].t").alias("dom"))
+        r = j.agg(F.count_distinct("example_id").alias("n"), F.max(F.abs(F.col("a.weight") - F.col("b.weight"))).alias("d")).first()
+        same = dom(ta).alias("a").join(dom(tb).alias("b"), "example_id").where(F.col("a.dom") == F.col("b.dom")).count()
+        out.append((ds, "lda", int(r["n"]), int(same), float(r["d"] or 0.0)))
+
+    return spark.createDataFrame(out, "dataset_id int, model string, n_scored bigint, n_same bigint, max_abs_diff double")
