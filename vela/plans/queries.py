@@ -16,6 +16,7 @@ from vela.operators import bayes, cluster, evaluate, prepare, profile, topics, t
 from vela.plans.workspace import FitFailed, Workspace
 from vela.functions import libsvm as libsvm_fx
 from vela.sources import libsvm, sinks
+from vela.streaming import jobs as stream_jobs
 from vela.session import fresh_dir, work_dir
 
 
@@ -1001,3 +1002,43 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
         out.append((ds, "lda", int(r["n"]), int(same), float(r["d"] or 0.0)))
 
     return spark.createDataFrame(out, "dataset_id int, model string, n_scored bigint, n_same bigint, max_abs_diff double")
+
+
+# --------------------------------------------------------------------------- streaming
+def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving distinct examples per data set, observation day and label, late rows dropped."""
+    return stream_jobs.stream_label_counts(spark, root)
+
+
+def stream_invalid_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid arriving examples per data set, landing day and reason."""
+    return stream_jobs.stream_invalid_alerts(spark, root)
+
+
+def stream_kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest centre of the fitted k-means model for each arriving usable example."""
+    ws = _ws(spark, root)
+    return stream_jobs.stream_kmeans_assign(spark, root, _centres(ws), _centre_bytes(ws))
+
+
+def stream_bayes_score(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes score of each arriving usable example of a count data set."""
+    ws = _ws(spark, root)
+    return stream_jobs.stream_bayes_score(spark, root, _bayes_model(ws), _bayes_model_bytes(ws))
+
+
+def stream_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous LIBSVM ingest whose final table equals the batch ingest."""
+    return stream_jobs.stream_ingest_lines(spark, root)
+
+
+def streaming_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    """k-means centres updated with each arriving batch, older batches decaying."""
+    ws = _ws(spark, root)
+    sizes = (
+        _assigned(ws).where(F.col("part") == "train").groupBy("dataset_id", "cluster").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    )
+    start = _centres(ws).join(sizes, ["dataset_id", "cluster"], "left").select(
+        "dataset_id", "cluster", "centre", "nn", F.coalesce("w", F.lit(0.0)).alias("w")
+    )
+    return stream_jobs.streaming_kmeans(spark, root, start)
