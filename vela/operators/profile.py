@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from vela.functions.labels import normalised_label
 from vela.operators.prepare import distinct_examples, top_rows_per_group
 
-ZERO = F.lit(0).cast("bigint")
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _entries(usable: DataFrame) -> DataFrame:
@@ -47,11 +49,11 @@ def dataset_profile(examples: DataFrame, usable: DataFrame, catalog: DataFrame)
         .join(use, "dataset_id", "left")
         .select(
             "dataset_id",
-            F.coalesce("n_rows", ZERO).alias("n_rows"),
-            F.coalesce("n_examples", ZERO).alias("n_examples"),
-            F.coalesce("n_usable", ZERO).alias("n_usable"),
-            F.coalesce("n_labelled", ZERO).alias("n_labelled"),
-            F.coalesce("n_labels", ZERO).alias("n_labels"),
+            F.coalesce("n_rows", _zero()).alias("n_rows"),
+            F.coalesce("n_examples", _zero()).alias("n_examples"),
+            F.coalesce("n_usable", _zero()).alias("n_usable"),
+            F.coalesce("n_labelled", _zero()).alias("n_labelled"),
+            F.coalesce("n_labels", _zero()).alias("n_labels"),
             "avg_nnz",
             (F.col("avg_nnz") / F.col("n_features")).alias("density"),
             F.col("max_index").cast("int").alias("max_index"),
@@ -87,7 +89,7 @@ def feature_stats(usable: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("value").alias("mx"),
     )
     g = _feature_grid(n_per, catalog).join(per, ["dataset_id", "feature_index"], "left")
-    nnz = F.coalesce("nnz", ZERO)
+    nnz = F.coalesce("nnz", _zero())
     s = F.coalesce("s", F.lit(0.0))
     ss = F.coalesce("ss", F.lit(0.0))
     mean = s / F.col("n")
@@ -128,8 +130,8 @@ def approx_feature_quantiles(usable: DataFrame, catalog: DataFrame, qs=QUANTILES
     )
     g = _feature_grid(n_per, catalog).join(per, ["dataset_id", "feature_index"], "left")
     g = g.select("*", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
-    nnz = F.coalesce("nnz", ZERO)
-    neg = F.coalesce("neg", ZERO)
+    nnz = F.coalesce("nnz", _zero())
+    neg = F.coalesce("neg", _zero())
     zeros = F.col("n") - nnz
     r = F.col("q") * F.col("n")
     q_neg = r / nnz
@@ -220,8 +222,8 @@ def vector_index(usable: DataFrame, catalog: DataFrame, max_categories: int = 20
         F.count(F.lit(1)).alias("nnz"), F.approx_count_distinct("value", 0.01).alias("est")
     )
     grid = _feature_grid(n_per, catalog).join(per, ["dataset_id", "feature_index"], "left")
-    cands = grid.where(F.coalesce("est", ZERO) <= max_categories * 2 + 5).select(
-        "dataset_id", "feature_index", "n", F.coalesce("nnz", ZERO).alias("nnz")
+    cands = grid.where(F.coalesce("est", _zero()) <= max_categories * 2 + 5).select(
+        "dataset_id", "feature_index", "n", F.coalesce("nnz", _zero()).alias("nnz")
     )
     values = entries.join(cands.select("dataset_id", "feature_index"), ["dataset_id", "feature_index"], "left_semi")
     distinct_nz = values.groupBy("dataset_id", "feature_index", "value").count().select(
