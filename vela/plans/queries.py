@@ -1010,6 +1010,11 @@ def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.stream_label_counts(spark, root)
 
 
+def stream_late_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the streaming label counts dropped as more than a week late, per data set."""
+    return stream_jobs.stream_late_dropped(spark, root)
+
+
 def stream_invalid_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Invalid arriving examples per data set, landing day and reason."""
     return stream_jobs.stream_invalid_alerts(spark, root)
