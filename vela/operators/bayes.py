@@ -9,17 +9,23 @@ at once (partial sums per partition, then a shuffle of the small
 
 Scoring adds ``log_prior_c + sum(value * log_theta_cj)`` over a row's non-zero
 entries. The per-data-set parameter block (classes x features, bounded by the
-catalogue's n_classes * n_features) is broadcast as arrays and every row is scored
-inside one projection, with no shuffle; when the block would be too large to
-broadcast, scoring falls back to a join on (data set, feature) and a grouped sum.
+catalogue's n_classes * n_features) is broadcast and rows are scored batch by batch
+with a sparse-dense matrix product, with no shuffle; when the block would be too
+large to broadcast, scoring falls back to a join on (data set, feature) and a
+grouped sum.
 Predictions are class indices of the data set's dictionary, so a class missing from
 train never shifts the others.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+from vela.functions.blocks import sparse_products
 
 SMOOTHING = 1.0
 # Largest parameter block (bytes of doubles, all data sets together) scored by broadcast.
@@ -78,24 +84,6 @@ def fit(train: DataFrame, catalog: DataFrame, smoothing: float = SMOOTHING) -> D
     )
 
 
-def model_blocks(model: DataFrame) -> DataFrame:
-    """One row per data set: classes (ascending), priors and a classes x features theta block."""
-    per_class = model.groupBy("dataset_id", "label_index").agg(
-        F.first("log_prior").alias("log_prior"),
-        F.expr("transform(array_sort(collect_list(struct(feature_index, log_theta))), e -> e.log_theta)").alias(
-            "theta"
-        ),
-    )
-    return per_class.groupBy("dataset_id").agg(
-        F.expr("array_sort(collect_list(struct(label_index, log_prior, theta)))").alias("cls")
-    ).select(
-        "dataset_id",
-        F.expr("transform(cls, c -> c.label_index)").alias("classes"),
-        F.expr("transform(cls, c -> c.log_prior)").alias("priors"),
-        F.expr("transform(cls, c -> c.theta)").alias("theta"),
-    )
-
-
 def _finish(scored: DataFrame, keep: list[str]) -> DataFrame:
     return scored.select(
         *keep,
@@ -108,21 +96,56 @@ def predict(rows: DataFrame, model: DataFrame, keep: list[str], model_bytes: int
     """Score rows (dataset_id, indices, vals, ...) with the model table.
 
     Returns ``keep`` columns plus prediction (highest posterior, ties to the lowest
-    class index) and probability (its softmax share).
+    class index) and probability (its softmax share). The parameter block of each
+    data set (classes x features, ``model_bytes`` in total) is broadcast and every
+    Arrow batch is scored with one sparse-dense product per data set; beyond the
+    broadcast limit the parameters are joined to the row entries instead.
     """
     if model_bytes is None:
         model_bytes = 8 * model.count()
-    if model_bytes <= BROADCAST_MODEL_BYTES:
-        blocks = F.broadcast(model_blocks(model))
-        scored = rows.join(blocks, "dataset_id").withColumn(
-            "scores",
-            F.expr(
-                "transform(theta, (t, c) -> priors[c] + "
-                "aggregate(arrays_zip(indices, vals), 0D, (acc, e) -> acc + e.vals * t[e.indices]))"
-            ),
-        )
-        return _finish(scored, keep)
-    return _predict_by_join(rows, model, keep)
+    if model_bytes > BROADCAST_MODEL_BYTES:
+        return _predict_by_join(rows, model, keep)
+    spark = rows.sparkSession
+    per: dict[int, dict] = {}
+    for r in model.select("dataset_id", "label_index", "feature_index", "log_prior", "log_theta").collect():
+        cls = per.setdefault(int(r.dataset_id), {}).setdefault(int(r.label_index), [r.log_prior, {}])
+        cls[1][int(r.feature_index)] = float(r.log_theta)
+    blocks = {}
+    for ds, classes in per.items():
+        ids = np.asarray(sorted(classes), dtype=np.int32)
+        width = 1 + max(max(f) for _, f in classes.values())
+        theta = np.zeros((len(ids), width))
+        for j, c in enumerate(ids):
+            for i, v in classes[c][1].items():
+                theta[j, i] = v
+        blocks[ds] = (ids, np.asarray([classes[c][0] for c in ids], dtype=np.float64), theta)
+    bc = spark.sparkContext.broadcast(blocks)
+    cols = list(dict.fromkeys([*keep, "dataset_id", "indices", "vals"]))
+    src = rows.select(*cols)
+    schema = StructType(
+        [src.schema[c] for c in keep]
+        + [StructField("prediction", IntegerType()), StructField("probability", DoubleType())]
+    )
+
+    def score(batches):
+        blocks_ = bc.value
+        for pdf in batches:
+            parts = []
+            for ds, g in pdf.groupby("dataset_id", sort=False):
+                if int(ds) not in blocks_:
+                    continue
+                ids, priors, theta = blocks_[int(ds)]
+                s = sparse_products(g["indices"], g["vals"], theta.T) + priors[None, :]
+                best = np.argmax(s, axis=1)
+                top = s[np.arange(len(g)), best]
+                out = g[keep].copy()
+                out["prediction"] = ids[best]
+                out["probability"] = 1.0 / np.exp(s - top[:, None]).sum(axis=1)
+                parts.append(out)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return src.mapInPandas(score, schema)
 
 
 def _predict_by_join(rows: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:

@@ -16,8 +16,12 @@ from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import pandas as pd
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+from vela.functions.blocks import sparse_products, squared_norms
 from vela.functions.vectors import dense_array, squared_norm
-from vela.session import join_block
+from vela.session import BROADCAST_BYTES, join_block
 
 KMEANS_K = 200
 KMEANS_MAX_ITER = 20
@@ -60,7 +64,60 @@ def assign(rows: DataFrame, centres: DataFrame, est_bytes: int, keep: list[str])
     """Nearest centre (ties to the lowest id) and its squared Euclidean distance.
 
     ``rows``: dataset_id, indices, vals (ascending, non-zero) plus ``keep`` columns.
+    The centres (k x d per data set, bounded by ``est_bytes``) are broadcast and each
+    Arrow batch is scored with one sparse-dense product per data set; beyond the
+    broadcast limit the centres are joined to the rows instead.
     """
+    if est_bytes > BROADCAST_BYTES:
+        return _assign_by_join(rows, centres, est_bytes, keep)
+    spark = rows.sparkSession
+    table: dict[int, tuple] = {}
+    for r in centres.select("dataset_id", "cluster", "centre").collect():
+        table.setdefault(int(r.dataset_id), []).append((int(r.cluster), r.centre))
+    blocks = {}
+    for ds, items in table.items():
+        items.sort()
+        c = np.asarray([v for _, v in items], dtype=np.float64)
+        blocks[ds] = (np.asarray([i for i, _ in items], dtype=np.int32), c, (c * c).sum(axis=1))
+    bc = spark.sparkContext.broadcast(blocks)
+    cols = list(dict.fromkeys([*keep, "dataset_id", "indices", "vals"]))
+    src = rows.select(*cols)
+    out_fields = [src.schema[c] for c in keep]
+    schema = StructType(out_fields + [StructField("cluster", IntegerType()), StructField("distance", DoubleType())])
+
+    def score(batches):
+        blocks_ = bc.value
+        for pdf in batches:
+            parts = []
+            for ds, g in pdf.groupby("dataset_id", sort=False):
+                if int(ds) not in blocks_:
+                    continue
+                ids, c, nn = blocks_[int(ds)]
+                idx, vals = g["indices"], g["vals"]
+                prod = sparse_products(idx, vals, c.T)
+                xx = squared_norms(vals)
+                d = xx[:, None] - 2.0 * prod + nn[None, :]
+                best = np.argmin(d, axis=1)
+                lens = np.fromiter((len(x) for x in idx), dtype=np.int64, count=len(g))
+                exact = nn[best].copy()
+                if lens.sum():
+                    row_of = np.repeat(np.arange(len(g)), lens)
+                    cols_ = np.concatenate([np.asarray(x, dtype=np.int64) for x in idx])
+                    vs = np.concatenate([np.asarray(x, dtype=np.float64) for x in vals])
+                    cv = c[best[row_of], cols_]
+                    exact += np.bincount(row_of, weights=(vs - cv) ** 2 - cv * cv, minlength=len(g))
+                out = g[keep].copy()
+                out["cluster"] = ids[best].astype(np.int32)
+                out["distance"] = np.maximum(exact, 0.0)
+                parts.append(out)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return src.mapInPandas(score, schema)
+
+
+def _assign_by_join(rows: DataFrame, centres: DataFrame, est_bytes: int, keep: list[str]) -> DataFrame:
+    """Assignment for centre blocks too large to broadcast: a join and SQL expressions."""
     scored = join_block(rows, centre_blocks(centres), "dataset_id", est_bytes).withColumn(
         "__d",
         F.expr(
@@ -84,15 +141,76 @@ def silhouette(rows: DataFrame, widths: DataFrame, est_bytes: int) -> DataFrame:
     ``rows``: dataset_id, cluster, indices, vals. ``widths``: dataset_id, n_features.
     Per cluster only the count, the coordinate sums and the summed squared norms are
     needed, because the mean squared distance from x to a cluster C is
-    |x|^2 - 2 x.S_C / N_C + Q_C / N_C. Those statistics (clusters x features) are the
-    only thing shipped to the rows; no pair of rows is ever formed.
-    Columns: dataset_id, n, n_clusters, silhouette (null with fewer than 2 clusters).
+    |x|^2 - 2 x.S_C / N_C + Q_C / N_C. Those statistics (clusters x features, one
+    grouped aggregation) are the only thing shipped to the rows; no pair of rows is
+    ever formed. Columns: dataset_id, n, n_clusters, silhouette (null with fewer
+    than 2 clusters).
     """
     entries = rows.select("dataset_id", "cluster", F.explode(F.arrays_zip("indices", "vals")).alias("e"))
     sums = entries.groupBy("dataset_id", "cluster", F.col("e.indices").alias("i")).agg(F.sum("e.vals").alias("s"))
     sizes = rows.groupBy("dataset_id", "cluster").agg(
         F.count(F.lit(1)).alias("n"), F.sum(squared_norm("vals")).alias("q")
     )
+    if est_bytes > BROADCAST_BYTES:
+        return _silhouette_by_join(rows, sums, sizes, widths, est_bytes)
+    spark = rows.sparkSession
+    width = {int(r.dataset_id): int(r.n_features) for r in widths.collect()}
+    stats: dict[int, dict] = {}
+    for r in sizes.collect():
+        stats.setdefault(int(r.dataset_id), {})[int(r.cluster)] = [int(r.n), float(r.q), {}]
+    for r in sums.collect():
+        stats[int(r.dataset_id)][int(r.cluster)][2][int(r.i)] = float(r.s)
+    blocks = {}
+    for ds, per in stats.items():
+        ids = np.asarray(sorted(per), dtype=np.int64)
+        n = np.asarray([per[c][0] for c in ids], dtype=np.float64)
+        q = np.asarray([per[c][1] for c in ids], dtype=np.float64)
+        sm = np.zeros((len(ids), width.get(ds, 0)))
+        for j, c in enumerate(ids):
+            for i, v in per[c][2].items():
+                sm[j, i] = v
+        blocks[ds] = (ids, n, q, sm)
+    bc = spark.sparkContext.broadcast(blocks)
+    schema = StructType([StructField("dataset_id", IntegerType()), StructField("score", DoubleType())])
+
+    def score(batches):
+        blocks_ = bc.value
+        for pdf in batches:
+            parts = []
+            for ds, g in pdf.groupby("dataset_id", sort=False):
+                ids, n, q, sm = blocks_[int(ds)]
+                prod = sparse_products(g["indices"], g["vals"], sm.T)
+                xx = squared_norms(g["vals"])
+                d = np.maximum(xx[:, None] - 2.0 * prod / n[None, :] + (q / n)[None, :], 0.0)
+                own = np.searchsorted(ids, g["cluster"].to_numpy(dtype=np.int64))
+                rows_ = np.arange(len(g))
+                n_own = n[own]
+                a = np.where(n_own > 1, d[rows_, own] * n_own / np.maximum(n_own - 1, 1), 0.0)
+                if len(ids) > 1:
+                    d_other = d.copy()
+                    d_other[rows_, own] = np.inf
+                    b = d_other.min(axis=1)
+                else:
+                    b = np.full(len(g), np.nan)
+                top = np.maximum(a, b)
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    sc = np.where((n_own <= 1) | np.isnan(b) | (top == 0), 0.0, (b - a) / top)
+                parts.append(pd.DataFrame({"dataset_id": g["dataset_id"].to_numpy(dtype=np.int32), "score": sc}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    scored = rows.select("dataset_id", "cluster", "indices", "vals").mapInPandas(score, schema)
+    n_clusters = sizes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_clusters"))
+    return (
+        scored.groupBy("dataset_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("s"))
+        .join(n_clusters, "dataset_id")
+        .select("dataset_id", "n", "n_clusters", F.when(F.col("n_clusters") >= 2, F.col("s")).alias("silhouette"))
+    )
+
+
+def _silhouette_by_join(rows: DataFrame, sums: DataFrame, sizes: DataFrame, widths: DataFrame, est_bytes: int) -> DataFrame:
+    """Silhouette for cluster statistics too large to broadcast: joined as one block per data set."""
     sparse = sums.groupBy("dataset_id", "cluster").agg(
         F.expr("array_sort(collect_list(struct(i, s)))").alias("e")
     )
