@@ -18,41 +18,48 @@ from pyspark.sql import functions as F
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def _finite(c: str) -> str:
-    return f"(NOT isnan({c}) AND abs({c}) != double('infinity'))"
-
-
 def parse(lines: DataFrame, line: str = "line", width: str = "num_features") -> DataFrame:
     """Add status ('good', 'bad', 'skipped'), label, max_index, indices (0-based) and vals.
 
     indices/vals keep only non-zero values; max_index is the largest 1-based index
-    written on the line (0 for a bare label).
+    written on the line (0 for a bare label). The line's shape is checked by one
+    regular expression; numbers are then pulled out with ``regexp_extract_all`` and
+    array casts, so only lines with explicit zeros touch a per-element lambda.
     """
+    shape = f"^{DECIMAL}( +[0-9]+:{DECIMAL})*$"
     t = F.regexp_replace(F.col(line), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-    df = lines.withColumn("__t", t).withColumn("__tok", F.split(F.col("__t"), " +"))
-    df = df.withColumn("__pairs", F.expr("slice(__tok, 2, size(__tok) - 1)"))
-    df = df.withColumn("__i", F.expr("transform(__pairs, p -> try_cast(substring_index(p, ':', 1) AS INT))"))
-    df = df.withColumn("__v", F.expr("transform(__pairs, p -> try_cast(substring_index(p, ':', -1) AS DOUBLE))"))
-    df = df.withColumn("__l", F.expr("try_cast(__tok[0] AS DOUBLE)"))
+    df = lines.withColumn("__t", t)
+    df = df.withColumn("__ok", F.col("__t").rlike(shape))
+    # Patterns go through the Python API so that no SQL string escaping touches them.
+    df = df.withColumn("__i", F.regexp_extract_all(F.col("__t"), F.lit(" ([0-9]+):"), 1).try_cast("array<bigint>"))
+    df = df.withColumn("__v", F.regexp_extract_all(F.col("__t"), F.lit(f":({DECIMAL})"), 1).try_cast("array<double>"))
+    df = df.withColumn("__l", F.expr("try_cast(split(__t, ' ', 2)[0] AS DOUBLE)"))
     skipped = F.expr("__t = '' OR startswith(__t, '#')")
     good = F.expr(
-        f"""__tok[0] rlike '^{DECIMAL}$' AND __l IS NOT NULL AND {_finite('__l')}
-            AND forall(__pairs, p -> p rlike '^[0-9]+:{DECIMAL}$')
-            AND forall(__i, i -> i IS NOT NULL AND i >= 1 AND ({width} IS NULL OR i <= {width}))
-            AND forall(__v, v -> v IS NOT NULL AND {_finite('v')})
+        f"""__ok AND __l IS NOT NULL AND NOT isnan(__l) AND abs(__l) != double('infinity')
+            AND size(array_compact(__i)) = size(__i) AND size(array_compact(__v)) = size(__v)
+            AND coalesce(array_min(__i) >= 1, true)
+            AND coalesce(array_max(__i) <= coalesce({width}, 2147483647), true)
+            AND NOT coalesce(isnan(array_max(__v)) OR array_max(__v) = double('infinity')
+                             OR array_min(__v) = double('-infinity'), false)
             AND __i = array_sort(array_distinct(__i))"""
     )
     status = F.when(skipped, F.lit("skipped")).when(good, F.lit("good")).otherwise(F.lit("bad"))
-    kept = F.expr("filter(arrays_zip(__i, __v), e -> e.__v != 0D)")
-    df = df.withColumn("status", status).withColumn("__kept", kept)
+    df = df.withColumn("status", status)
     is_good = F.col("status") == "good"
+    has_zero = F.expr("array_contains(__v, 0D)")
+    idx0 = F.expr("transform(__i, i -> CAST(i - 1 AS INT))")
     return df.select(
         *[c for c in lines.columns],
         "status",
         F.when(is_good, F.col("__l") + F.lit(0.0)).alias("label"),
-        F.when(is_good, F.coalesce(F.array_max("__i"), F.lit(0))).alias("max_index"),
-        F.when(is_good, F.expr("transform(__kept, e -> e.__i - 1)")).alias("indices"),
-        F.when(is_good, F.expr("transform(__kept, e -> e.__v)")).alias("vals"),
+        F.when(is_good, F.coalesce(F.array_max("__i"), F.lit(0)).cast("int")).alias("max_index"),
+        F.when(is_good & has_zero, F.expr("transform(filter(arrays_zip(__i, __v), e -> e.__v != 0D), e -> CAST(e.__i - 1 AS INT))"))
+        .when(is_good, idx0)
+        .alias("indices"),
+        F.when(is_good & has_zero, F.expr("transform(filter(arrays_zip(__i, __v), e -> e.__v != 0D), e -> e.__v)"))
+        .when(is_good, F.col("__v"))
+        .alias("vals"),
     )
 
 

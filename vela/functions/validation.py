@@ -26,13 +26,19 @@ REASONS = (
 
 
 def invalid_reason(kind: str = "kind") -> Column:
-    """The first broken rule, or null for a usable vector."""
+    """The first broken rule, or null for a usable vector.
+
+    Written with compiled array functions (min, max, distinct, compact) rather than
+    per-element lambdas: NaN sorts above every number, so it shows up as the maximum.
+    """
     return F.expr(
         f"""CASE
           WHEN size(indices) != size(vals) THEN 'length_mismatch'
-          WHEN exists(indices, i -> i IS NULL OR i < 0 OR i >= size) THEN 'index_out_of_range'
+          WHEN size(array_compact(indices)) != size(indices)
+            OR array_min(indices) < 0 OR array_max(indices) >= size THEN 'index_out_of_range'
           WHEN size(array_distinct(indices)) != size(indices) THEN 'repeated_index'
-          WHEN exists(vals, v -> v IS NULL OR isnan(v) OR abs(v) = double('infinity')) THEN 'non_finite'
-          WHEN {kind} = 'count' AND exists(vals, v -> v < 0D) THEN 'negative_count'
+          WHEN size(array_compact(vals)) != size(vals) OR isnan(array_max(vals))
+            OR array_max(vals) = double('infinity') OR array_min(vals) = double('-infinity') THEN 'non_finite'
+          WHEN {kind} = 'count' AND array_min(vals) < 0D THEN 'negative_count'
         END"""
     )

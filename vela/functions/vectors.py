@@ -23,14 +23,17 @@ def sorted_entries(indices: str = "indices", vals: str = "vals") -> Column:
 def normalise(df: DataFrame, indices: str = "indices", vals: str = "vals") -> DataFrame:
     """Replace indices/vals by the non-zero entries in ascending index order.
 
-    -0.0 compares equal to 0.0 and is dropped as a zero.
+    -0.0 compares equal to 0.0 and is dropped as a zero. Rows that are already
+    ascending without zeros (the usual case) pass through compiled checks only.
     """
     tmp = "__entries"
+    clean = F.expr(f"NOT array_contains({vals}, 0D) AND {indices} = array_sort({indices})")
     return (
-        df.withColumn(tmp, sorted_entries(indices, vals))
-        .withColumn(indices, F.expr(f"transform({tmp}, e -> e.i)"))
-        .withColumn(vals, F.expr(f"transform({tmp}, e -> e.v)"))
-        .drop(tmp)
+        df.withColumn("__clean", clean)
+        .withColumn(tmp, F.when(~F.col("__clean"), sorted_entries(indices, vals)))
+        .withColumn(indices, F.when(F.col("__clean"), F.col(indices)).otherwise(F.expr(f"transform({tmp}, e -> e.i)")))
+        .withColumn(vals, F.when(F.col("__clean"), F.col(vals)).otherwise(F.expr(f"transform({tmp}, e -> e.v)")))
+        .drop(tmp, "__clean")
     )
 
 

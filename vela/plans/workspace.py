@@ -27,10 +27,13 @@ from vela.functions.vectors import with_features
 from vela.operators import prepare
 from vela.session import fresh_dir, read_table, work_dir
 
-# Rows per partition of a model-fitting input. The input of every fit is hash
-# partitioned on example_id into ceil(rows / ROWS_PER_FIT_PARTITION) partitions and
-# sorted within them, so seeded MLlib sampling sees the same layout on every run.
+# Layout of a model-fitting input. The input of every fit is hash partitioned on
+# example_id into max(MIN_FIT_PARTITIONS, ceil(rows / ROWS_PER_FIT_PARTITION))
+# partitions and sorted within them. Both numbers are constants, so the layout (and
+# with it seeded sampling inside MLlib) depends on the data alone, never on how the
+# input arrived or on the cluster's size.
 ROWS_PER_FIT_PARTITION = 200_000
+MIN_FIT_PARTITIONS = 8
 FIT_THREADS = 6
 
 
@@ -169,7 +172,7 @@ class Workspace:
         if part is not None:
             rows = rows.where(F.col("part") == part)
         n = self.counts().get(dataset_id, {}).get("n_rows", 0)
-        parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+        parts = max(MIN_FIT_PARTITIONS, math.ceil(n / ROWS_PER_FIT_PARTITION))
         rows = rows.repartition(parts, "example_id").sortWithinPartitions("example_id")
         cols = [F.col(c) for c in ("example_id", "dataset_id", "label", "indices", "vals", "size", "part")]
         if labelled:
