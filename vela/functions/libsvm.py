@@ -22,14 +22,18 @@ def parse(lines: DataFrame, line: str = "line", width: str = "num_features") ->
     """Add status ('good', 'bad', 'skipped'), label, max_index, indices (0-based) and vals.
 
     indices/vals keep only non-zero values; max_index is the largest 1-based index
-    written on the line (0 for a bare label). The line's shape is checked by one
-    regular expression; numbers are then pulled out with ``regexp_extract_all`` and
+    written on the line (0 for a bare label). The line's shape is checked by two
+    regular expressions; numbers are then pulled out with ``regexp_extract_all`` and
     array casts, so only lines with explicit zeros touch a per-element lambda.
     """
-    shape = f"^{DECIMAL}( +[0-9]+:{DECIMAL})*$"
+    # The label token, anchored at the start; then any token after a space that is not
+    # an i:v pair marks the line bad. Neither pattern repeats a group, so very long
+    # lines do not make the regex engine recurse per entry.
+    label_ok = f"^{DECIMAL}(?: |$)"
+    bad_token = f" (?=[^ ])(?![0-9]+:{DECIMAL}(?: |$))"
     t = F.regexp_replace(F.col(line), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     df = lines.withColumn("__t", t)
-    df = df.withColumn("__ok", F.col("__t").rlike(shape))
+    df = df.withColumn("__ok", F.col("__t").rlike(label_ok) & ~F.col("__t").rlike(bad_token))
     # Patterns go through the Python API so that no SQL string escaping touches them.
     df = df.withColumn("__i", F.regexp_extract_all(F.col("__t"), F.lit(" ([0-9]+):"), 1).try_cast("array<bigint>"))
     df = df.withColumn("__v", F.regexp_extract_all(F.col("__t"), F.lit(f":({DECIMAL})"), 1).try_cast("array<double>"))
