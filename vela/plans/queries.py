@@ -834,8 +834,10 @@ def libsvm_scan_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingested(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     def build():
-        curated, quarantine = libsvm.ingest(ws.table("svm_files"), ws.table("svm_lines"))
         base = fresh_dir(ws.spark, "vela-ingest")
+        staged = libsvm.ingest_staged(ws.table("svm_files"), ws.table("svm_lines"))
+        staged.write.partitionBy("status").parquet(f"{base}/staged")
+        curated, quarantine = libsvm.ingest_from_staged(ws.spark.read.parquet(f"{base}/staged"))
         curated.write.partitionBy("dataset_id").parquet(f"{base}/curated")
         quarantine.write.parquet(f"{base}/quarantine")
         return ws.spark.read.parquet(f"{base}/curated"), ws.spark.read.parquet(f"{base}/quarantine")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vela.functions import libsvm as fx
+from vela.session import spread
 
 LINE_COLUMNS = ["file_id", "line_no", "line"]
 
@@ -20,7 +21,7 @@ LINE_COLUMNS = ["file_id", "line_no", "line"]
 def parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line with its delivery's facts and its parse."""
     meta = files.select("file_id", "dataset_id", "file_name", "received_at", "num_features")
-    return fx.parse(lines.select(*LINE_COLUMNS).join(meta, "file_id"))
+    return fx.parse(spread(lines.select(*LINE_COLUMNS)).join(meta, "file_id"))
 
 
 def latest_deliveries(files: DataFrame) -> DataFrame:
@@ -36,18 +37,42 @@ def _with_width(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(curated rows, quarantined lines) from the latest delivery of every file name."""
+def ingest_staged(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Parsed non-skipped lines of the latest delivery of every file name.
+
+    Meant to be written once; :func:`ingest_from_staged` then derives the curated rows
+    and the quarantine from the written table, so every line is parsed exactly once.
+    """
     latest = latest_deliveries(files).select("file_id")
     current = lines.join(latest, "file_id", "left_semi")
-    parsed = _with_width(parsed_lines(files, current))
-    curated = parsed.where(F.col("status") == "good").select(
-        "file_name", "line_no", "file_id", "dataset_id", "label", "size", "indices", "vals"
+    return parsed_lines(files, current).where(F.col("status") != "skipped").select(
+        "file_name", "line_no", "file_id", "dataset_id", "num_features", "status", "label", "max_index", "indices", "vals", "line"
+    )
+
+
+def ingest_from_staged(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(curated rows, quarantined lines) from the staged parse."""
+    good = staged.where(F.col("status") == "good")
+    widths = good.groupBy("file_id").agg(F.max("max_index").alias("__w"))
+    curated = good.join(widths, "file_id").select(
+        "file_name",
+        "line_no",
+        "file_id",
+        "dataset_id",
+        "label",
+        F.coalesce(F.col("num_features"), F.col("__w"), F.lit(0)).cast("int").alias("size"),
+        "indices",
+        "vals",
     )
-    quarantine = parsed.where(F.col("status") == "bad").select("file_id", "line_no", "line")
+    quarantine = staged.where(F.col("status") == "bad").select("file_id", "line_no", "line")
     return curated, quarantine
 
 
+def ingest(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(curated rows, quarantined lines) from the latest delivery of every file name."""
+    return ingest_from_staged(ingest_staged(files, lines))
+
+
 def scan(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of clean deliveries, failed deliveries with their first bad line number).
 
