@@ -1,4 +1,6 @@
-"""Queries with an exact definition agree with independent DuckDB SQL at sf0.01."""
+"""Queries with an exact definition agree with independent DuckDB SQL."""
+
+import os
 
 import duckdb
 import pytest
@@ -7,6 +9,8 @@ from tests.compare import assert_same
 from vela.plans import queries as q
 from vela.plans import reference_sql as ref
 
+# Scale folder to compare at; the odd copy (nulls, repeated rows and keys) works too.
+SF = os.environ.get("REFERENCE_SF", "sf0.01")
 TABLES = ["datasets", "examples", "feature_names", "label_names", "svm_files", "svm_lines"]
 
 CASES = [
@@ -39,13 +43,13 @@ def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{SF}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference(spark, data_dir, duck, name, query, sql):
-    got = query(spark, f"{data_dir}/sf0.01")
+    got = query(spark, f"{data_dir}/{SF}")
     expected = duck.execute(sql).fetchall()
     cols = [d[0] for d in duck.description]
     assert got.columns == cols, f"{name}: columns {got.columns} != {cols}"
