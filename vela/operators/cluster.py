@@ -35,7 +35,14 @@ GMM_EPSILON = 2.0**-52
 
 
 def fit_kmeans(train: DataFrame, k: int = KMEANS_K, seed: int = SEED, max_iter: int = KMEANS_MAX_ITER, tol: float = KMEANS_TOL):
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean")
+    """k-means|| initialisation and Lloyd rounds (MLlib).
+
+    The row-wise solver is used: it returns fewer than k centres when the training
+    part has fewer distinct vectors than k, where the blocked solver fails.
+    """
+    km = KMeans(
+        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean", solver="row"
+    )
     return km.fit(train)
 
 
