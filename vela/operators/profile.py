@@ -2,7 +2,8 @@
 
 All are grouped aggregations with map-side partial aggregation. Per-feature
 statistics aggregate only the stored non-zero entries and account for the absent
-(zero) entries arithmetically, so a sparse table is never densified.
+(zero) entries arithmetically (moments are combined with the numerically stable
+parallel formula), so a sparse table is never densified.
 """
 
 from __future__ import annotations
@@ -83,18 +84,21 @@ def feature_stats(usable: DataFrame, catalog: DataFrame) -> DataFrame:
     n_per = usable.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
     per = _entries(usable).groupBy("dataset_id", "feature_index").agg(
         F.count(F.lit(1)).alias("nnz"),
-        F.sum("value").alias("s"),
-        F.sum(F.col("value") * F.col("value")).alias("ss"),
+        F.avg("value").alias("m1"),
+        F.var_pop("value").alias("v1"),
         F.min("value").alias("mn"),
         F.max("value").alias("mx"),
     )
     g = _feature_grid(n_per, catalog).join(per, ["dataset_id", "feature_index"], "left")
     nnz = F.coalesce("nnz", _zero())
-    s = F.coalesce("s", F.lit(0.0))
-    ss = F.coalesce("ss", F.lit(0.0))
-    mean = s / F.col("n")
-    has_zero = nnz < F.col("n")
-    var = F.greatest(F.lit(0.0), (ss - F.col("n") * mean * mean) / (F.col("n") - 1))
+    m1 = F.coalesce("m1", F.lit(0.0))
+    n = F.col("n")
+    mean = m1 * nnz / n
+    has_zero = nnz < n
+    # Non-zero entries and the block of absent zeros combined with the parallel
+    # variance formula: M2 = M2_nonzero + nnz * zeros / n * mean_nonzero^2.
+    m2 = F.coalesce(F.col("v1") * nnz, F.lit(0.0)) + nnz * (n - nnz) / n * m1 * m1
+    var = F.greatest(F.lit(0.0), m2 / (n - 1))
     return g.select(
         "dataset_id",
         F.col("feature_index").cast("int"),

@@ -468,6 +468,24 @@ def gmm_fit_errors(spark: SparkSession, root: str) -> list[str]:
     return fit_errors(_gmm_models(_ws(spark, root)))
 
 
+def fit_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every model fit that failed: model, dataset_id and the error, one row per failure."""
+    ws = _ws(spark, root)
+    families = [
+        ("tree", lambda: _fit_classifier(ws, "tree")),
+        ("forest", lambda: _fit_classifier(ws, "forest")),
+        ("kmeans", lambda: _kmeans_models(ws)),
+        ("gmm", lambda: _gmm_models(ws)),
+        ("lda", lambda: _lda_models(ws)),
+    ]
+    rows = []
+    for name, models in families:
+        for ds, m in sorted(models().items()):
+            if isinstance(m, FitFailed):
+                rows.append((name, int(ds), str(m)[:2000]))
+    return spark.createDataFrame(rows, "model string, dataset_id int, error string")
+
+
 def gmm_fit(spark: SparkSession, root: str) -> DataFrame:
     """Every component (weight, mean, row-major covariance) of each fitted mixture."""
     ws = _ws(spark, root)
@@ -597,12 +615,9 @@ def gmm_outliers(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- LDA
 def _lda_models(ws: Workspace, k: int = topics.LDA_K) -> dict:
     def fit(ds):
-        train = ws.fit_frame(ds["dataset_id"], "train").cache()
-        try:
-            topics.reject_bad_counts(train)
-            return topics.fit_lda(train, k=k)
-        finally:
-            train.unpersist()
+        train = ws.fit_frame(ds["dataset_id"], "train")
+        topics.reject_bad_counts(train)
+        return topics.fit_lda(train, k=k)
 
     todo = [d for d in ws.datasets("count") if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
     return ws.fit_all(("lda", k), todo, fit)
@@ -660,14 +675,11 @@ def _lda_bounds(ws: Workspace, k: int = topics.LDA_K, part: str | None = None) -
     def build():
         rows = []
         for ds, m in sorted(_fitted(_lda_models(ws, k)).items()):
-            docs = ws.fit_frame(ds, part).cache()
-            try:
-                stats = docs.agg(
-                    F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
-                ).first()
-                ll = float(m.logLikelihood(docs)) if stats["n"] else 0.0
-            finally:
-                docs.unpersist()
+            docs = ws.fit_frame(ds, part)
+            stats = docs.agg(
+                F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
+            ).first()
+            ll = float(m.logLikelihood(docs)) if stats["n"] else 0.0
             rows.append((ds, int(stats["n"]), float(stats["t"] or 0.0), ll))
         return ws.spark.createDataFrame(rows, "dataset_id int, n_docs bigint, n_tokens double, log_likelihood double")
 

@@ -14,11 +14,13 @@ kept in memory for scoring.
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ MIN_FIT_PARTITIONS = 8
 FIT_THREADS = 6
 
 
+log = logging.getLogger(__name__)
+
+
 class FitFailed(Exception):
     """A model could not be fitted for one data set."""
 
@@ -164,8 +169,14 @@ class Workspace:
         """One data set's rows as MLlib input: example_id, [label_index], features.
 
         The rows are hash partitioned on example_id and sorted within partitions, so
-        seeded sampling inside MLlib does not depend on how the input arrived.
+        seeded sampling inside MLlib does not depend on how the input arrived. The
+        frame is persisted (memory, spilling to disk) and shared by every model family
+        fitted on it, so the layout shuffle happens once per data set and part.
         """
+        key = ("fit_frame", dataset_id, part, labelled)
+        return self.memo(key, lambda: self._fit_frame(dataset_id, part, labelled).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def _fit_frame(self, dataset_id: int, part: str | None, labelled: bool) -> DataFrame:
         ds = next(d for d in self.catalog() if d["dataset_id"] == dataset_id)
         base = self.labelled() if labelled else self.usable()
         rows = base.where(F.col("dataset_id") == dataset_id)
@@ -191,6 +202,7 @@ class Workspace:
                 try:
                     return ds["dataset_id"], fit(ds)
                 except Exception as exc:  # a failed fit is reported per data set
+                    log.warning("%s fit failed for data set %s: %s", kind, ds["dataset_id"], str(exc)[:500])
                     return ds["dataset_id"], FitFailed(f"{kind} fit failed for data set {ds['dataset_id']}: {exc}")
 
             with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
