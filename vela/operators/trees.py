@@ -139,12 +139,14 @@ def predictions(model, rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def load_tree(path: str):
-    return DecisionTreeClassificationModel.load(path)
+def load_tree(path: str, spark: SparkSession | None = None):
+    reader = DecisionTreeClassificationModel.read()
+    return (reader.session(spark) if spark is not None else reader).load(path)
 
 
-def load_forest(path: str):
-    return RandomForestClassificationModel.load(path)
+def load_forest(path: str, spark: SparkSession | None = None):
+    reader = RandomForestClassificationModel.read()
+    return (reader.session(spark) if spark is not None else reader).load(path)
 
 
 def feature_importance(nodes: DataFrame, per_tree: bool) -> DataFrame:

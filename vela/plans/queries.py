@@ -951,10 +951,14 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
         ).first()
         out.append((ds, model, int(r["n"]), int(r["same"]), float(r["d"] or 0.0)))
 
+    # Each classifier is stored with its class dictionary beside it, so a reader can
+    # map class indices back to labels without the original session.
+    dictionary = ws.dictionary()
     for kind, loader in (("tree", trees.load_tree), ("forest", trees.load_forest)):
         for ds, (model, path) in sorted(_fitted(_fit_classifier(ws, kind)).items()):
+            dictionary.where(F.col("dataset_id") == ds).write.parquet(f"{path}-classes-{sinks.new_run_id()}")
             test = ws.fit_frame(ds, "test", labelled=True)
-            again = loader(path)
+            again = loader(path, fresh)
             a = trees.predictions(model, test, ["example_id"])
             b = trees.predictions(again, test, ["example_id"])
             compare(ds, kind, a, b, "prediction", "confidence")
@@ -962,6 +966,7 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     # Naive Bayes: the model is its parameter table; reload it from storage in the new session.
     nb_path = fresh_dir(spark, "vela-model-bayes")
     _bayes_model(ws).write.parquet(nb_path)
+    dictionary.write.parquet(f"{nb_path}-classes")
     nb_again = fresh.read.parquet(nb_path)
     test_nb = ws.labelled().where((F.col("part") == "test") & (F.col("kind") == "count"))
     a = bayes.predict(test_nb, _bayes_model(ws), ["example_id", "dataset_id"], _bayes_model_bytes(ws))
@@ -972,7 +977,7 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     for ds, model in sorted(_fitted(_kmeans_models(ws)).items()):
         path = fresh_dir(spark, f"vela-model-kmeans-{ds}")
         model.write().save(path)
-        again = KMeansModel.load(path)
+        again = KMeansModel.read().session(fresh).load(path)
         test = ws.fit_frame(ds, "test")
         rows = test.select("example_id", "dataset_id", "indices", "vals")
         cen_a = spark.createDataFrame(cluster.centre_rows(ds, model), cluster.CENTRE_SCHEMA)
@@ -990,7 +995,7 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     for ds, model in sorted(_fitted(_gmm_models(ws)).items()):
         path = fresh_dir(spark, f"vela-model-gmm-{ds}")
         model.write().save(path)
-        again = GaussianMixtureModel.load(path)
+        again = GaussianMixtureModel.read().session(fresh).load(path)
         test = ws.fit_frame(ds, "test")
         sa = model.transform(test).select("example_id", "prediction", F.posexplode(vector_to_array("probability")).alias("k", "p"))
         sb = again.transform(test).select("example_id", "prediction", F.posexplode(vector_to_array("probability")).alias("k", "p"))
@@ -1005,7 +1010,7 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     for ds, model in sorted(_fitted(_lda_models(ws)).items()):
         path = fresh_dir(spark, f"vela-model-lda-{ds}")
         model.write().save(path)
-        again = LocalLDAModel.load(path)
+        again = LocalLDAModel.read().session(fresh).load(path)
         test = ws.fit_frame(ds, "test")
         ta = topics.doc_topics(model, test)
         tb = topics.doc_topics(again, test)
