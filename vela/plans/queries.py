@@ -615,9 +615,13 @@ def gmm_outliers(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- LDA
 def _lda_models(ws: Workspace, k: int = topics.LDA_K) -> dict:
     def fit(ds):
-        train = ws.fit_frame(ds["dataset_id"], "train")
-        topics.reject_bad_counts(train)
-        return topics.fit_lda(train, k=k)
+        # Online LDA samples its input every round; cache it for the fit only.
+        train = ws.fit_frame(ds["dataset_id"], "train").cache()
+        try:
+            topics.reject_bad_counts(train)
+            return topics.fit_lda(train, k=k)
+        finally:
+            train.unpersist()
 
     todo = [d for d in ws.datasets("count") if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
     return ws.fit_all(("lda", k), todo, fit)
@@ -675,11 +679,14 @@ def _lda_bounds(ws: Workspace, k: int = topics.LDA_K, part: str | None = None) -
     def build():
         rows = []
         for ds, m in sorted(_fitted(_lda_models(ws, k)).items()):
-            docs = ws.fit_frame(ds, part)
-            stats = docs.agg(
-                F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
-            ).first()
-            ll = float(m.logLikelihood(docs)) if stats["n"] else 0.0
+            docs = ws.fit_frame(ds, part).cache()
+            try:
+                stats = docs.agg(
+                    F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
+                ).first()
+                ll = float(m.logLikelihood(docs)) if stats["n"] else 0.0
+            finally:
+                docs.unpersist()
             rows.append((ds, int(stats["n"]), float(stats["t"] or 0.0), ll))
         return ws.spark.createDataFrame(rows, "dataset_id int, n_docs bigint, n_tokens double, log_likelihood double")
 

@@ -20,7 +20,6 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,12 +168,12 @@ class Workspace:
         """One data set's rows as MLlib input: example_id, [label_index], features.
 
         The rows are hash partitioned on example_id and sorted within partitions, so
-        seeded sampling inside MLlib does not depend on how the input arrived. The
-        frame is persisted (memory, spilling to disk) and shared by every model family
-        fitted on it, so the layout shuffle happens once per data set and part.
+        seeded sampling inside MLlib does not depend on how the input arrived. Each
+        MLlib fit caches its own input for its passes and releases it afterwards, so
+        no frame stays pinned in executor memory for the life of the session.
         """
         key = ("fit_frame", dataset_id, part, labelled)
-        return self.memo(key, lambda: self._fit_frame(dataset_id, part, labelled).persist(StorageLevel.MEMORY_AND_DISK))
+        return self.memo(key, lambda: self._fit_frame(dataset_id, part, labelled))
 
     def _fit_frame(self, dataset_id: int, part: str | None, labelled: bool) -> DataFrame:
         ds = next(d for d in self.catalog() if d["dataset_id"] == dataset_id)
