@@ -12,6 +12,8 @@ proportion to the text, also for texts of a single endless word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,10 @@ def luhn(digits: Column) -> Column:
     return F.aggregate(parts, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0))) % 10 == 0
 
 
+def _validity(kind: str) -> Callable[[Column], Column]:
+    return lambda span: _valid(kind, span["value"])
+
+
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
         return F.forall(F.split(value, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3) & F.forall(
@@ -78,7 +84,7 @@ def pattern_spans(text: Column) -> Column:
     none = F.array().cast(f"array<{SPAN}>")
     found = []
     for kind in KINDS:
-        spans = F.filter(located(text, PATTERNS[kind], kind), lambda s, kind=kind: _valid(kind, s["value"]))
+        spans = F.filter(located(text, PATTERNS[kind], kind), _validity(kind))
         found.append(F.when(text.contains(SIGNS[kind]) if kind == "email" else text.rlike(SIGNS[kind]), spans).otherwise(none))
     return F.concat(*[F.coalesce(f, none) for f in found])
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vela.llm import byte_bpe, exact_dedup, licenses, packing, pii, sampling, simhash, warc
+from vela.llm import byte_bpe, exact_dedup, language, licenses, packing, pii, sampling, simhash, toxicity, warc
 from vela.llm.ordering import followers
 from vela.session import fresh_dir, read_table
 
@@ -98,7 +98,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.filter("found", lambda s: ~s["learned"])
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))
 
 
@@ -136,3 +137,21 @@ def weighted_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
         sampling.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         sampling.likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from the four fifths that aren't held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), network).alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.lang").alias("lang_pred"), F.col("f.score").alias("score"))
+
+
+def toxic_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from labelled documents that aren't held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs.where(~held_out).join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 64
 WORD_BREAK = r"[\x00-\x20]+"
+EDGES = r"^[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]+$"
 UNIFORM_BITS = 21
 LEVEL_SCALE = float(1 << 27)  # levels are compared to within this fraction
 NAME_BITS = 28  # of a sample's word and step, kept below the level
@@ -49,7 +50,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     are, and words are never shuffled. Null and word-less texts share the fingerprint of
     the empty word.
     """
-    words = texts.select(*keys, F.explode(F.split(F.coalesce(F.trim(F.col(text)), F.lit("")), WORD_BREAK)).alias("word"))
+    words = texts.select(*keys, F.explode(F.split(F.coalesce(F.regexp_replace(F.col(text), EDGES, ""), F.lit("")), WORD_BREAK)).alias("word"))
     weights = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
     weights = weights.select(*keys, "term", F.ln("n").alias("w"))
     lowest = weights.groupBy(*keys).agg(*[F.min(sample(F.col("term"), F.col("w"), k)).alias(f"s{k}") for k in range(samples)])
