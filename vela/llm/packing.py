@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 OPEN_SEQUENCES = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CALL_TEXTS, BATCH_PIECES = 64, 2000
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 ARROW = pa.schema([(c, pa.binary() if t == "binary" else pa.int64()) for c, t in (x.split() for x in SCHEMA.split(", "))])
 BLANKS = re.compile(r"[ \n\t\r]+")
+SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")  # white space for Python, characters like others for tokenizers
+FOLDED = "\u0130"  # below it a letter's lower case is one letter, whatever stands around it
 
 Piece = tuple[int | None, int, bytes, int]  # document, first token, ids as little-endian unsigned 32-bit numbers, tokens of the document
 
@@ -31,32 +34,52 @@ Piece = tuple[int | None, int, bytes, int]  # document, first token, ids as litt
 class WordTokens:
     """Token ids by word, for tokenizers that drop white space and never merge across it.
 
-    Invented and rare words make most of the work, so ids of words are kept, up to a bound.
+    Most of the work is in rare words, so ids of words are kept, up to a bound. Where the
+    tokenizer folds case and cuts off points and commas, ``Word.`` is put together from
+    ``word`` and ``.``, and each stem is merged once.
     """
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.plain = Tokenizer.from_str(tokenizer)
+        self.plain.normalizer = None  # which has nothing to do for stems
+        self.folds = self._merge(["Aé."], self.tokenizer) == [b"".join(self._merge(["aé", "."], self.plain))]
 
-    def learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _merge(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = 4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1))
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
+        ends = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1))).tolist()
+        return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+    def _stem(self, word: str) -> tuple[str, str]:
+        """The stem and the point or comma after it; other words are their own stems."""
+        stem, end = (word[:-1], word[-1]) if word.endswith((".", ",")) else (word, "")
+        if self.folds and stem.isalpha() and (stem.isascii() or max(stem) < FOLDED):
+            return stem.lower(), end
+        return word, ""
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known = {"": b""}
+        stems = {w: self._stem(w) for w in words}
+        new = {s for pair in stems.values() for s in pair if s not in self.known}
+        folded = [s for s in new if self.folds and s.isascii() and s.isalpha() and s.islower()]
+        for some, tokenizer in ((folded, self.plain), (list(new.difference(folded)), self.tokenizer)):
+            if some:
+                self.known.update(zip(some, self._merge(some, tokenizer)))
+        self.known.update({w: self.known[s] + self.known[e] for w, (s, e) in stems.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [BLANKS.sub(" ", t).split(" ") for t in texts]
+        words = [t.split() if SEPARATORS.isdisjoint(t) else BLANKS.split(t) for t in texts]
         found = [list(map(self.known.get, w)) for w in words]
-        if new := {w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is None}:
-            old = {w: i for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is not None}
-            self.learn(list(new))
-            known = self.known | old if len(self.known) < len(new) + len(old) else self.known
-            found = [[i if i is not None else known[w] for w, i in zip(ws, ids)] if None in ids else ids for ws, ids in zip(words, found)]
+        missing = {w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is None}
+        if missing:
+            if len(self.known) + len(missing) > CACHED_WORDS:
+                missing = {w for ws in words for w in ws}
+            self.learn(missing)
+            found = [list(map(self.known.get, ws)) if None in ids else ids for ws, ids in zip(words, found)]
         return [b"".join(ids) for ids in found]
 
 
