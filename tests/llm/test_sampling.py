@@ -14,9 +14,9 @@ def jaccard(a, b):
 
 def test_collisions_follow_the_generalised_jaccard_similarity(spark):
     rng = random.Random(2)
-    vocabulary = [f"w{i}" for i in range(60)]
     pairs = []
     for k in range(60):
+        vocabulary = [f"{k}w{i}" for i in range(60)]  # else all pairs would share the same luck
         a = rng.choices(vocabulary, weights=range(1, 61), k=120)
         b = a[: 2 * k] + rng.choices(vocabulary, weights=range(60, 0, -1), k=120 - 2 * k)
         pairs.append((k, " ".join(a), " ".join(b)))
@@ -26,8 +26,8 @@ def test_collisions_follow_the_generalised_jaccard_similarity(spark):
     for k, a, b in pairs:
         same = sum(x == y for x, y in zip(prints[2 * k], prints[2 * k + 1])) / sampling.SAMPLES
         errors.append(same - jaccard(a, b))
-    assert abs(sum(errors)) / len(errors) < 0.02
-    assert max(map(abs, errors)) < 0.25
+    assert abs(sum(errors)) / len(errors) < 0.025
+    assert max(map(abs, errors)) < 0.3
 
 
 def test_odd_texts(docs, texts, no_docs):
@@ -39,6 +39,14 @@ def test_odd_texts(docs, texts, no_docs):
     assert sampling.fingerprints(no_docs, ["doc_id"]).collect() == []
 
 
+def test_versions_that_share_parts_have_the_fingerprints_of_their_whole_texts(spark):
+    parts = [(1, "a b a ", True, True), (1, "c a", True, False), (1, "d", False, True), (2, "", True, True), (2, "x", False, True)]
+    both = sampling.fingerprints(spark.createDataFrame(parts, "id int, text string, old boolean, new boolean"), ["id"], versions=["old", "new"])
+    whole = [(1, 0, "a b a c a"), (1, 1, "a b a d"), (2, 0, None), (2, 1, "x")]
+    alone = sampling.fingerprints(spark.createDataFrame(whole, "id int, version int, text string"), ["id", "version"]).collect()
+    assert {(r.id, v): r[n] for r in both.collect() for v, n in enumerate(("old", "new"))} == {(r.id, r.version): r.samples for r in alone}
+
+
 def test_likeness_and_text(spark):
     df = spark.createDataFrame([([1, 2, 3, 255], [1, 9, 3, 255])], "a array<int>, b array<int>")
     assert df.select(sampling.likeness(F.col("a"), F.col("b")), sampling.as_text(F.col("a"))).first()[:] == (0.75, "0000001000000200000030000" + "0ff")

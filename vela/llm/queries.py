@@ -114,27 +114,29 @@ def weighted_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     third = F.floor(F.col("n_chars") / 3).cast("int")
     heads = docs.join(order.select(F.col("doc_id").alias("owner"), "n_chars", F.col("next_id").alias("doc_id")), "doc_id")
     heads = heads.select(F.col("owner").alias("doc_id"), "n_chars", F.substring("text", F.lit(1), third).alias("head"))
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), "head")
-    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "text", edited.alias("edited"))
-    texts = both.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.explode(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("t"),
-    ).select("doc_id", "n_chars", "edited_sha256", "t.*")
-    prints = sampling.fingerprints(texts, ["doc_id", "n_chars", "edited_sha256", "version"])
-    own = prints.groupBy("doc_id", "n_chars", "edited_sha256").agg(
-        F.max(F.when(F.col("version") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("version") == 1, F.col("samples"))).alias("changed")
+    both = docs.join(heads, "doc_id")
+    # The texts share all words before the cut; the word that it goes through belongs to what follows.
+    size = F.col("n_chars").cast("int") - third
+    shared, tail = F.substring("text", F.lit(1), size), F.substring("text", size + 1, third)
+    whole = F.regexp_extract(shared, r"^(?s:.*)[\x00-\x20]", 0)
+    torn = F.substring(shared, F.char_length(whole) + 1, F.char_length(shared))
+    cuts = F.array(
+        F.struct(whole.alias("part"), F.lit(True).alias("own"), F.lit(True).alias("edited")),
+        F.struct(F.concat(torn, tail).alias("part"), F.lit(True).alias("own"), F.lit(False).alias("edited")),
+        F.struct(F.concat(torn, "head").alias("part"), F.lit(False).alias("own"), F.lit(True).alias("edited")),
     )
-    own = own.checkpoint()
-    following = order.select("doc_id", "next_id").join(own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following")), "next_id")
-    return own.join(following.select("doc_id", "following"), "doc_id").select(
+    parts = both.select("doc_id", F.explode(cuts).alias("c")).select("doc_id", "c.*")
+    prints = sampling.fingerprints(parts, ["doc_id"], "part", ["own", "edited"])
+    digests = both.select("doc_id", "n_chars", F.sha2(F.concat(shared, "head"), 256).alias("edited_sha256"))
+    found = prints.join(digests, "doc_id").checkpoint()
+    following = order.select("doc_id", "next_id").join(found.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following")), "next_id")
+    return found.join(following.select("doc_id", "following"), "doc_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         sampling.as_text(F.col("own")).alias("fingerprint"),
-        sampling.as_text(F.col("changed")).alias("edited_fingerprint"),
-        sampling.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        sampling.as_text(F.col("edited")).alias("edited_fingerprint"),
+        sampling.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         sampling.likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
 

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 64
+SAMPLES = 40
 WORD_BREAK = r"[\x00-\x20]+"
-EDGES = r"^[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]+$"
 UNIFORM_BITS = 21
 LEVEL_SCALE = float(1 << 27)  # levels are compared to within this fraction
 NAME_BITS = 28  # of a sample's word and step, kept below the level
@@ -42,20 +41,32 @@ def sample(term: Column, log_weight: Column, k: int) -> Column:
     return F.shiftleft((level * LEVEL_SCALE).cast("long"), NAME_BITS).bitwiseOR(name)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``samples: array<int>`` of every distinct key.
+def fingerprints(parts: DataFrame, keys: list[str], text: str = "text", versions: list[str] | None = None, samples: int = SAMPLES) -> DataFrame:
+    """``keys`` and a fingerprint (``array<int>``) of every distinct key.
 
-    The keys must tell the texts apart; rows that repeat a key count as one longer text.
-    Partition the input by some of the keys: both aggregations then run where the rows
-    are, and words are never shuffled. Null and word-less texts share the fingerprint of
-    the empty word.
+    Rows with the same key are parts of one text, cut between words. Texts that share parts
+    are fingerprinted together: ``versions`` names boolean columns that say which texts a
+    part belongs to, and the result has a fingerprint under each of these names. Words that
+    weigh the same in all versions are then sampled once. Without it there is one text a
+    key, and its fingerprint is called ``samples``.
+
+    Partition the input by some of the keys: both aggregations then run where the rows are,
+    and words are never shuffled. Null and word-less texts have a fingerprint of zeros.
     """
-    words = texts.select(*keys, F.explode(F.split(F.coalesce(F.regexp_replace(F.col(text), EDGES, ""), F.lit("")), WORD_BREAK)).alias("word"))
-    weights = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
-    weights = weights.select(*keys, "term", F.ln("n").alias("w"))
-    lowest = weights.groupBy(*keys).agg(*[F.min(sample(F.col("term"), F.col("w"), k)).alias(f"s{k}") for k in range(samples)])
-    names = [F.col(f"s{k}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)).cast("int") for k in range(samples)]
-    return lowest.select(*keys, F.array(*names).alias("samples"))
+    flags = {v: F.col(v).cast("int") for v in versions} if versions else {"samples": F.lit(1)}
+    columns = [f"_n{i}" for i in range(len(flags))]
+    found = parts.select(*keys, *[f.alias(c) for c, f in zip(columns, flags.values())], F.explode(F.split(F.coalesce(F.col(text), F.lit("")), WORD_BREAK)).alias("_word"))
+    counted = [F.sum(F.when(F.col("_word") != "", F.col(c)).otherwise(0)).alias(c) for c in columns]
+    weights = found.groupBy(*keys, F.xxhash64("_word").alias("_term")).agg(*counted)
+    weights = weights.select(*keys, "_term", *columns, F.explode(F.array_distinct(F.array(*columns))).alias("_n"))
+    drawn = weights.select(*keys, *columns, "_n", *[sample(F.col("_term"), F.ln("_n"), k).alias(f"_s{k}") for k in range(samples)])
+    lowest = drawn.groupBy(*keys).agg(*[F.min(F.when(F.col(c) == F.col("_n"), F.col(f"_s{k}"))).alias(f"{c}_{k}") for c in columns for k in range(samples)])
+
+    def names(column: str) -> Column:
+        of = [F.coalesce(F.col(f"{column}_{k}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)).cast("int") for k in range(samples)]
+        return F.array(*of)
+
+    return lowest.select(*keys, *[names(c).alias(v) for c, v in zip(columns, flags)])
 
 
 def likeness(a: Column, b: Column) -> Column:
