@@ -12,20 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 40
+SAMPLES = 32
 WORD_BREAK = r"[\x00-\x20]+"
 UNIFORM_BITS = 21
 LEVEL_SCALE = float(1 << 27)  # levels are compared to within this fraction
 NAME_BITS = 28  # of a sample's word and step, kept below the level
 
 
-def _uniforms(term: Column, seed: int) -> list[Column]:
+def _uniforms(term: Column, seed: Column) -> list[Column]:
     """Three numbers inside (0, 1) from one hash of the term."""
-    bits, mask = F.xxhash64(term, F.lit(seed)), (1 << UNIFORM_BITS) - 1
+    bits, mask = F.xxhash64(term, seed), (1 << UNIFORM_BITS) - 1
     return [(F.shiftrightunsigned(bits, k * UNIFORM_BITS).bitwiseAND(F.lit(mask)) + 0.5) / float(mask + 1) for k in range(3)]
 
 
-def sample(term: Column, log_weight: Column, k: int) -> Column:
+def sample(term: Column, log_weight: Column, k: Column) -> Column:
     """Sample ``k`` of one weighted term: its level above, the name of term and step below, as one long.
 
     Of all terms of a text the smallest value wins. A level is the logarithm of
@@ -59,14 +59,13 @@ def fingerprints(parts: DataFrame, keys: list[str], text: str = "text", versions
     counted = [F.sum(F.when(F.col("_word") != "", F.col(c)).otherwise(0)).alias(c) for c in columns]
     weights = found.groupBy(*keys, F.xxhash64("_word").alias("_term")).agg(*counted)
     weights = weights.select(*keys, "_term", *columns, F.explode(F.array_distinct(F.array(*columns))).alias("_n"))
-    drawn = weights.select(*keys, *columns, "_n", *[sample(F.col("_term"), F.ln("_n"), k).alias(f"_s{k}") for k in range(samples)])
-    lowest = drawn.groupBy(*keys).agg(*[F.min(F.when(F.col(c) == F.col("_n"), F.col(f"_s{k}"))).alias(f"{c}_{k}") for c in columns for k in range(samples)])
-
-    def names(column: str) -> Column:
-        of = [F.coalesce(F.col(f"{column}_{k}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)).cast("int") for k in range(samples)]
-        return F.array(*of)
-
-    return lowest.select(*keys, *[names(c).alias(v) for c, v in zip(columns, flags)])
+    # One row a sample, not one column: code for many samples at once is too long for Java to compile.
+    drawn = weights.where("_n > 0 OR _term = xxhash64('')").select(*keys, *columns, "_n", "_term", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("_k"))
+    drawn = drawn.withColumn("_s", sample(F.col("_term"), F.ln("_n"), F.col("_k")))
+    lowest = drawn.groupBy(*keys, "_k").agg(*[F.min(F.when(F.col(c) == F.col("_n"), F.col("_s"))).alias(c) for c in columns])
+    names = [F.coalesce(F.col(c).bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)).cast("int").alias(c) for c in columns]
+    found = lowest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_k", *names))).alias("_all"))
+    return found.select(*keys, *[F.col("_all")[c].alias(v) for c, v in zip(columns, flags)])
 
 
 def likeness(a: Column, b: Column) -> Column:
