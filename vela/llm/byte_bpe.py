@@ -13,11 +13,14 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts that are merged in one call; the library's own objects take about 200 bytes a token.
-CALL_TEXTS = 32
+# Texts are cut into these pieces, each of which is merged by itself.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+KNOWN_PIECES = 700_000
+CALL_TEXTS = 64
 
 
 def byte_characters() -> list[str]:
@@ -51,10 +54,16 @@ def _tokenizer(data: bytes):
         if token[:k] in ranks and token[k:] in ranks
     ]
     tokenizer = Tokenizer(models.BPE(vocab={shown[t]: r for t, r in ranks.items()}, merges=merges))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     return tokenizer
 
 
+@functools.lru_cache(maxsize=4)
+def _known_pieces(data: bytes) -> dict[str, bytes]:
+    """Ids of pieces that this worker has met, as bytes. Merges never cross pieces."""
+    return {}
+
+
 @functools.lru_cache(maxsize=4)
 def _token_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens' bytes in one row, and where each id's bytes start and how many there are."""
@@ -74,10 +83,17 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 def encode_texts(texts: list[str | None], data: bytes) -> list[np.ndarray]:
     """Token ids of each text; a missing text counts as empty."""
-    tokenizer, out = _tokenizer(data), []
+    tokenizer, known, out = _tokenizer(data), _known_pieces(data), []
     for i in range(0, len(texts), CALL_TEXTS):
-        found = tokenizer.encode_batch([t or "" for t in texts[i : i + CALL_TEXTS]], add_special_tokens=False)
-        out += [np.array(e.ids, dtype=np.int32) for e in found]
+        pieces = [PIECES.findall(t or "") for t in texts[i : i + CALL_TEXTS]]
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        if new := list({p for text in pieces for p in text if p not in known}):
+            found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype=np.int32).tobytes()
+            ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1))).tolist()
+            known.update((p, ids[a:b]) for p, a, b in zip(new, ends[:-1], ends[1:]))
+        out += [np.frombuffer(b"".join(map(known.__getitem__, text)), dtype=np.int32) for text in pieces]
     return out
 
 
