@@ -29,8 +29,8 @@ def parse(lines: DataFrame, line: str = "line", width: str = "num_features") ->
     # The label token, anchored at the start; then any token after a space that is not
     # an i:v pair marks the line bad. Neither pattern repeats a group, so very long
     # lines do not make the regex engine recurse per entry.
-    label_ok = f"^{DECIMAL}(?: |$)"
-    bad_token = f" (?=[^ ])(?![0-9]+:{DECIMAL}(?: |$))"
+    label_ok = rf"^{DECIMAL}(?: |\z)"
+    bad_token = rf" (?=[^ ])(?![0-9]+:{DECIMAL}(?: |\z))"
     t = F.regexp_replace(F.col(line), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     df = lines.withColumn("__t", t)
     df = df.withColumn("__ok", F.col("__t").rlike(label_ok) & ~F.col("__t").rlike(bad_token))

@@ -482,7 +482,7 @@ def fit_failures(spark: SparkSession, root: str) -> DataFrame:
     for name, models in families:
         for ds, m in sorted(models().items()):
             if isinstance(m, FitFailed):
-                rows.append((name, int(ds), str(m)[:2000]))
+                rows.append((name, int(ds), str(m)))
     return spark.createDataFrame(rows, "model string, dataset_id int, error string")
 
 

@@ -16,7 +16,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
+import re
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Callable
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from vela.functions.split import DEFAULT_SEED
 from vela.functions.vectors import with_features
 from vela.operators import prepare
-from vela.session import fresh_dir, read_table, work_dir
+from vela.session import complete_outputs, input_version, read_table, work_dir
 
 # Layout of a model-fitting input. The input of every fit is hash partitioned on
 # example_id into max(MIN_FIT_PARTITIONS, ceil(rows / ROWS_PER_FIT_PARTITION))
@@ -36,6 +38,10 @@ from vela.session import fresh_dir, read_table, work_dir
 ROWS_PER_FIT_PARTITION = 200_000
 MIN_FIT_PARTITIONS = 8
 FIT_THREADS = 6
+# Tables that prepared data and models derive from.
+INPUTS = ["examples", "datasets"]
+# Errors of the solvers on data that they can't fit, reported for each data set.
+NUMERICAL = re.compile("MatrixNotSymmetric|MatrixSingular|NotConverged|not positive definite|DPPTRF|dpptrf")
 
 
 log = logging.getLogger(__name__)
@@ -49,7 +55,8 @@ class Workspace:
     _cache: dict[tuple, "Workspace"] = {}
     _lock = threading.Lock()
 
-    def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
+    def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED, version: str | None = None):
+        self.version = version or input_version(spark, root, INPUTS)
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
@@ -58,11 +65,12 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> "Workspace":
-        key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"), seed)
+        version = input_version(spark, root, INPUTS)
+        key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"), seed, version)
         with cls._lock:
             ws = cls._cache.get(key)
             if ws is None:
-                ws = cls._cache[key] = Workspace(spark, root, seed)
+                ws = cls._cache[key] = Workspace(spark, root, seed, version)
             return ws
 
     # ------------------------------------------------------------------ helpers
@@ -94,21 +102,21 @@ class Workspace:
         return [d for d in self.catalog() if kind is None or d["kind"] == kind]
 
     def _digest(self) -> str:
-        return hashlib.sha1(f"{self.root}|{self.seed}".encode()).hexdigest()[:16]
+        return hashlib.sha1(f"{self.root}|{self.seed}|{self.version}".encode()).hexdigest()[:16]
 
     def _persist(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """Write ``build()`` once under the work folder and read it back.
 
-        A complete earlier write of the same input and seed is reused, so restarts
-        see exactly the same rows.
+        A complete earlier write of the same input files and seed is reused, so restarts
+        see exactly the same rows, and input that has changed is prepared anew. An
+        interrupted write is never read; the next run writes once more, beside it.
         """
 
         def run() -> DataFrame:
             path = f"{work_dir(self.spark)}/vela-{name}-{self._digest()}"
-            if self._complete(path):
-                return self.spark.read.parquet(path)
-            if self._exists(path):
-                path = fresh_dir(self.spark, f"vela-{name}")
+            if written := complete_outputs(self.spark, f"{path}-*"):
+                return self.spark.read.parquet(written[0])
+            path = f"{path}-{uuid.uuid4().hex[:12]}"
             writer = build().write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(partition_by)
@@ -117,20 +125,6 @@ class Workspace:
 
         return self.memo(("persist", name), run)
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
-    def _complete(self, path: str) -> bool:
-        fs, p = self._fs_path(path + "/_SUCCESS")
-        return bool(fs.exists(p))
-
     # ------------------------------------------------------------------ prepared tables
     def usable(self) -> DataFrame:
         """Usable examples with their part, persisted and partitioned by dataset_id."""
@@ -200,7 +194,9 @@ class Workspace:
             def one(ds):
                 try:
                     return ds["dataset_id"], fit(ds)
-                except Exception as exc:  # a failed fit is reported per data set
+                except Exception as exc:
+                    if not NUMERICAL.search(str(exc)):
+                        raise  # a lost executor or a fault in the code is no property of the data
                     log.warning("%s fit failed for data set %s: %s", kind, ds["dataset_id"], str(exc)[:500])
                     return ds["dataset_id"], FitFailed(f"{kind} fit failed for data set {ds['dataset_id']}: {exc}")
 

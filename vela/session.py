@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,10 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # The warehouse folder is the other location a cluster keeps on shared storage.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "No shared work folder: set spark.checkpoint.dir (or "
-                "SparkContext.setCheckpointDir) to a folder every executor can reach."
-            )
-        path = warehouse.rstrip("/") + "/_vela_work"
+        raise RuntimeError(
+            "No shared work folder: set spark.checkpoint.dir (or "
+            "SparkContext.setCheckpointDir) to a folder every executor can reach."
+        )
     return path.rstrip("/")
 
 
@@ -33,6 +30,27 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def complete_outputs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished, in the order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern + "/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def input_version(spark: SparkSession, root: str, names: list[str]) -> str:
+    """What identifies the present content of these tables: their files, sizes and times of change."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if system.exists(path):
+            files = system.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

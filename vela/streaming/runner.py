@@ -1,30 +1,30 @@
 """Exactly-once micro-batch output for streaming jobs.
 
-Every micro-batch is written to ``<out>/batch_id=<n>`` through Spark's commit
-protocol. A batch folder with a ``_SUCCESS`` marker is complete and is skipped when
-a restarted query replays that batch, so a restart neither loses nor repeats rows.
+Every attempt at a micro-batch is written to a folder of its own below
+``<out>/batch_id=<n>``. One with a ``_SUCCESS`` marker is complete; only such folders are
+read, and a restarted query that replays the batch writes nothing more. So a restart
+neither loses nor repeats rows.
 Progress lives in the query's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+from vela.session import complete_outputs
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    target = f"{out.rstrip('/')}/batch_id={batch_id}"
-    if _exists(df.sparkSession, target + "/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(target)
+    if not written(df.sparkSession, out, batch_id):
+        df.write.parquet(f"{out.rstrip('/')}/batch_id={batch_id}/try={uuid.uuid4().hex}")
+
+
+def written(spark: SparkSession, out: str, batch_id: int | str) -> list[str]:
+    """Folders of complete writes of a micro-batch (``*``: of all)."""
+    return complete_outputs(spark, f"{out.rstrip('/')}/batch_id={batch_id}/try=*")
 
 
 def run(
@@ -44,6 +44,7 @@ def run(
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All committed micro-batch rows (with their batch_id), or an empty table."""
-    if not _exists(spark, out):
+    paths = written(spark, out, "*")
+    if not paths:
         return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.parquet(out)
+    return spark.read.option("basePath", out).parquet(*paths).drop("try")
