@@ -9,7 +9,9 @@ tail is cut at powers of two, which need no padding. Nothing is shuffled.
 from __future__ import annotations
 
 import functools
+import json
 import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vela.llm.byte_bpe import byte_characters
+
 OPEN_SEQUENCES = 64
 CACHED_WORDS = 1_000_000
 CALL_TEXTS, BATCH_PIECES = 64, 2000
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 ARROW = pa.schema([(c, pa.binary() if t == "binary" else pa.int64()) for c, t in (x.split() for x in SCHEMA.split(", "))])
 BLANKS = re.compile(r"[ \n\t\r]+")
-SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")  # white space for Python, characters like others for tokenizers
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space for Python, characters like others for tokenizers
+PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe can begin a token with letters
 FOLDED = "\u0130"  # below it a letter's lower case is one letter, whatever stands around it
 
 Piece = tuple[int | None, int, bytes, int]  # document, first token, ids as little-endian unsigned 32-bit numbers, tokens of the document
@@ -35,52 +40,66 @@ class WordTokens:
     """Token ids by word, for tokenizers that drop white space and never merge across it.
 
     Most of the work is in rare words, so ids of words are kept, up to a bound. Where the
-    tokenizer folds case and cuts off points and commas, ``Word.`` is put together from
-    ``word`` and ``.``, and each stem is merged once.
+    tokenizer folds case and cuts off punctuation, ``Word.`` is put together from ``word``
+    and ``.``, and each stem is merged once. Stems are letters only and go straight to the
+    merges; the mark that ends a word there tells the words apart.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {"": b""}
-        self.plain = Tokenizer.from_str(tokenizer)
-        self.plain.normalizer = None  # which has nothing to do for stems
-        self.folds = self._merge(["Aé."], self.tokenizer) == [b"".join(self._merge(["aé", "."], self.plain))]
-
-    def _merge(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1))).tolist()
-        return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        parts = json.loads(tokenizer)
+        mark = parts["model"].get("end_of_word_suffix")
+        self.merges = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
+        self.last = np.zeros(self.merges.get_vocab_size() + 1, dtype=bool)
+        if mark:
+            self.last[[i for token, i in self.merges.get_vocab().items() if token.endswith(mark)]] = True
+        self.folds = bool(mark) and self._merge(["Aé.$"]) == [self._merge_letters(["aé"])[0] + self._merge([".$"])[0]]
+
+    def _merge(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return self._cut(found.ids, np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1)))
+
+    def _merge_letters(self, words: list[str]) -> list[bytes]:
+        characters = byte_characters()
+        words = [w if w.isascii() else "".join(map(characters.__getitem__, w.encode())) for w in words]
+        ids = self.merges.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+        return self._cut(ids, np.append(0, np.flatnonzero(self.last[ids]) + 1))
+
+    @staticmethod
+    def _cut(ids: list[int], ends: np.ndarray) -> list[bytes]:
+        data, ends = np.array(ids, dtype="<u4").tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+    def _only_letters(self, word: str) -> bool:
+        return self.folds and word.isalpha() and (word.isascii() or max(word) < FOLDED)
 
     def _stem(self, word: str) -> tuple[str, str]:
-        """The stem and the point or comma after it; other words are their own stems."""
-        stem, end = (word[:-1], word[-1]) if word.endswith((".", ",")) else (word, "")
-        if self.folds and stem.isalpha() and (stem.isascii() or max(stem) < FOLDED):
-            return stem.lower(), end
+        """The stem and the punctuation after it; other words are their own stems."""
+        stem = word.rstrip(PUNCTUATION)
+        if self._only_letters(stem):
+            return stem.lower(), word[len(stem) :]
         return word, ""
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {"": b""}
         stems = {w: self._stem(w) for w in words}
-        new = {s for pair in stems.values() for s in pair if s not in self.known}
-        folded = [s for s in new if self.folds and s.isascii() and s.isalpha() and s.islower()]
-        for some, tokenizer in ((folded, self.plain), (list(new.difference(folded)), self.tokenizer)):
+        new = {s for pair in stems.values() for s in pair}.difference(self.known)
+        letters = {s for s in new if self._only_letters(s)}
+        for some, merge in ((list(letters), self._merge_letters), (list(new - letters), self._merge)):
             if some:
-                self.known.update(zip(some, self._merge(some, tokenizer)))
+                self.known.update(zip(some, merge(some), strict=True))
         self.known.update({w: self.known[s] + self.known[e] for w, (s, e) in stems.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.split() if SEPARATORS.isdisjoint(t) else BLANKS.split(t) for t in texts]
-        found = [list(map(self.known.get, w)) for w in words]
-        missing = {w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is None}
+        words = [BLANKS.split(t) if any(s in t for s in SEPARATORS) else t.split() for t in texts]
+        present = set().union(*words)
+        missing = present.difference(self.known)
+        if len(self.known) + len(missing) > CACHED_WORDS:
+            self.known, missing = {"": b""}, present - {""}
         if missing:
-            if len(self.known) + len(missing) > CACHED_WORDS:
-                missing = {w for ws in words for w in ws}
             self.learn(missing)
-            found = [list(map(self.known.get, ws)) if None in ids else ids for ws, ids in zip(words, found)]
-        return [b"".join(ids) for ids in found]
+        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
 @functools.lru_cache(maxsize=2)
