@@ -50,68 +50,73 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def read(unit: tuple[np.ndarray, np.ndarray], data: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """States after each byte of ``data`` (steps, windows); ``keep`` collects what training needs."""
-    by_byte, by_state = unit
-    hidden = by_state.shape[0]
-    states = np.zeros((len(data) + 1, data.shape[1], hidden), dtype=np.float32)
+    """States (steps + 1, hidden, windows) after each byte of ``data`` (steps, windows); ``keep`` collects what training needs.
+
+    Windows are the last axis throughout, so that every operation runs along memory.
+    """
+    by_byte, by_state = (np.ascontiguousarray(w.T) for w in unit)
+    hidden = len(by_state) // 3
+    states = np.zeros((len(data) + 1, hidden, data.shape[1]), dtype=np.float32)
+    x = np.empty((3 * hidden, data.shape[1]), dtype=by_byte.dtype)
     for t, byte in enumerate(data):
-        before, x = states[t], by_byte[byte]
-        a = before @ by_state
-        gates = _sigmoid(x[:, : 2 * hidden] + a[:, : 2 * hidden])
-        update, reset = gates[:, :hidden], gates[:, hidden:]
-        new = reset * a[:, 2 * hidden :]
-        new += x[:, 2 * hidden :]
+        np.take(by_byte, byte, axis=1, out=x, mode="clip")
+        before, a = states[t], by_state @ states[t]
+        gates = x[: 2 * hidden] + a[: 2 * hidden]
+        update, reset = np.split(_sigmoid(gates), 2)
+        new = reset * a[2 * hidden :]
+        new += x[2 * hidden :]
         np.tanh(new, out=new)
         after = states[t + 1]
         np.subtract(before, new, out=after)
         after *= update
         after += new
         if keep is not None:
-            keep.append((update, reset, new, a[:, 2 * hidden :]))
+            keep.append((update, reset, new, a[2 * hidden :]))
     return states
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
+    """Over the languages, the axis before the last."""
+    x -= x.max(axis=-2, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= x.sum(axis=-2, keepdims=True)
     return x
 
 
-def positions(network: Network, data: np.ndarray) -> np.ndarray:
-    """Language probabilities at each byte of ``data`` (steps, windows)."""
+def positions(network: Network, data: np.ndarray, keep: tuple[list, list] | tuple[None, None] = (None, None)) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Language probabilities (steps, languages, windows) at each byte of ``data`` (steps, windows), and both units' states."""
     hidden = len(network.out) // 2
-    ahead, back = read(network.units[0], data)[1:], read(network.units[1], data[::-1])[:0:-1]
-    return _softmax(ahead @ network.out[:hidden] + back @ network.out[hidden:] + network.bias)
+    states = [read(u, d, k) for u, d, k in zip(network.units, (data, data[::-1]), keep)]
+    x = network.out[:hidden].T @ states[0][1:]
+    x += network.out[hidden:].T @ states[1][:0:-1]
+    x += network.bias[:, None]
+    return _softmax(x), states
 
 
 def gradients(network: Network, data: np.ndarray, target: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """Mean loss over all bytes and its gradient, for windows of known languages."""
     hidden, steps, n = len(network.out) // 2, *data.shape
-    kept: list[list] = [[], []]
-    order = [data, data[::-1]]
-    states = [read(u, d, k) for u, d, k in zip(network.units, order, kept)]
-    both = np.concatenate([states[0][1:], states[1][:0:-1]], axis=2)
-    p = _softmax(both @ network.out + network.bias)
-    loss = -float(np.log(p[:, np.arange(n), target] + 1e-9).mean())
-    p[:, np.arange(n), target] -= 1
+    kept: tuple[list, list] = [], []
+    p, states = positions(network, data, kept)
+    loss = -float(np.log(p[:, target, np.arange(n)] + 1e-9).mean())
+    p[:, target, np.arange(n)] -= 1
     p /= steps * n
-    flat = p.reshape(-1, p.shape[2])
-    d_out, d_bias, d_both = both.reshape(-1, 2 * hidden).T @ flat, flat.sum(axis=0), p @ network.out.T
+    both = np.concatenate([states[0][1:], states[1][:0:-1]], axis=1)
+    d_out, d_bias, d_both = np.einsum("thn,tln->hl", both, p, optimize=True), p.sum(axis=(0, 2)), network.out @ p
     found = []
     for k, (_, by_state) in enumerate(network.units):
-        d_states = d_both[..., :hidden] if k == 0 else d_both[::-1, :, hidden:]
-        d_x, d_by_state, carried = np.empty((steps, n, 3 * hidden), np.float32), np.zeros_like(by_state), np.zeros((n, hidden), np.float32)
+        d_states = d_both[:, :hidden] if k == 0 else d_both[::-1, hidden:]
+        d_x, d_by_state, carried = np.empty((steps, n, 3 * hidden), np.float32), np.zeros_like(by_state), np.zeros((hidden, n), np.float32)
         for t in range(steps - 1, -1, -1):
             before, (update, reset, new, a) = states[k][t], kept[k][t]
             d = d_states[t] + carried
             d_new = d * (1 - update) * (1 - new * new)
             d_update, d_reset = d * (before - new) * update * (1 - update), d_new * a * reset * (1 - reset)
-            d_x[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
-            d_a = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-            d_by_state += before.T @ d_a
-            carried = d * update + d_a @ by_state.T
-        hits = (order[k].reshape(-1, 1) == np.arange(256)).astype(np.float32)
+            d_x[t] = np.concatenate([d_update, d_reset, d_new]).T
+            d_a = np.concatenate([d_update, d_reset, d_new * reset])
+            d_by_state += before @ d_a.T
+            carried = d * update + by_state @ d_a
+        hits = ((data if k == 0 else data[::-1]).reshape(-1, 1) == np.arange(256)).astype(np.float32)
         found += [hits.T @ d_x.reshape(-1, 3 * hidden), d_by_state]
     return loss, [*found, d_out, d_bias]
 
@@ -159,9 +164,9 @@ def probabilities(network: Network, texts: list[str | None]) -> np.ndarray:
     if texts:
         windows, text, first = cut([(t or "").encode() for t in texts], WINDOW)
         for i in range(0, len(windows), SLAB):
-            p = positions(network, np.ascontiguousarray(windows[i : i + SLAB].T))
-            p *= (np.arange(WINDOW)[:, None] >= first[i : i + SLAB])[..., None]
-            np.add.at(total, text[i : i + SLAB], p.sum(axis=0))
+            p, _ = positions(network, np.ascontiguousarray(windows[i : i + SLAB].T))
+            p *= (np.arange(WINDOW)[:, None] >= first[i : i + SLAB])[:, None]
+            np.add.at(total, text[i : i + SLAB], p.sum(axis=0).T)
     return total / total.sum(axis=1, keepdims=True).clip(1e-9)
 
 
