@@ -54,6 +54,23 @@ def test_streams_read_every_file_in_any_order(spark, data_dir, root):
     assert found == q.invalid_examples(spark, root).count() > 0
 
 
+def test_lines_that_land_before_their_delivery_is_described(spark, data_dir, root):
+    source = f"{data_dir}/sf0.001"
+    os.symlink(f"{source}/svm_lines.parquet", f"{root}/svm_lines.parquet")
+    files = spark.read.parquet(f"{source}/svm_files.parquet")
+    files.where("file_id % 2 = 1").write.parquet(f"{root}/svm_files.parquet")
+    before = jobs.stream_ingest_lines(spark, root).count()
+    files.where("file_id % 2 = 0").write.mode("append").parquet(f"{root}/svm_files.parquet")
+
+    def ordered(rows):
+        return [tuple(r) for r in rows.orderBy("file_id", "line_no").collect()]
+
+    found = ordered(jobs.stream_ingest_lines(spark, root))
+    assert before < len(found) and found == ordered(q.libsvm_ingest(spark, source))
+    bad = jobs.stream_ingest_quarantine(spark, root)
+    assert ordered(bad.join(q.libsvm_quarantine(spark, source).select("file_id").distinct(), "file_id", "left_semi")) == ordered(q.libsvm_quarantine(spark, source))
+
+
 def test_a_batch_that_was_cut_off_is_written_again_once(spark, tmp_path):
     out = str(tmp_path / "out")
     spark.range(10).write.parquet(f"{out}/batch_id=0/try=a")
