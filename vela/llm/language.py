@@ -212,4 +212,5 @@ def identify(text: Column, network: Network | None) -> Column:
             scores += p.max(axis=1).tolist()
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return F.when(has_letters(text), run(text)).otherwise(none)
+    # Spark would copy a deterministic function into every filter on its result and run the network twice.
+    return F.when(has_letters(text), run.asNondeterministic()(text)).otherwise(none)
