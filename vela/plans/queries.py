@@ -31,9 +31,12 @@ def _catalog_df(ws: Workspace, kind: str | None = None) -> DataFrame:
 
 # --------------------------------------------------------------------------- preparation
 def invalid_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct example whose vector breaks validation, with the first failing rule."""
+    """Every distinct example whose vector breaks validation, with the first failing rule.
+
+    The list is written to the work folder as the quarantine ``invalid-examples``.
+    """
     ws = _ws(spark, root)
-    return prepare.invalid_examples(ws.table("examples"), ws.table("datasets"))
+    return ws.saved("invalid-examples", lambda: prepare.invalid_examples(ws.table("examples"), ws.table("datasets")))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +82,7 @@ def _bayes_model(ws: Workspace) -> DataFrame:
         train = ws.labelled().where((F.col("part") == "train") & (F.col("kind") == "count"))
         return bayes.fit(bayes.reject_negative(train), _catalog_df(ws, "count"))
 
-    return ws._persist("bayes-model", build)
+    return ws.saved("bayes-model", build)
 
 
 def _bayes_model_bytes(ws: Workspace) -> int:
@@ -201,42 +204,42 @@ def _classifier_predictions(ws: Workspace, kind: str) -> DataFrame:
 
 def tree_predict(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled test example walked down its data set's decision tree."""
-    return _classifier_predictions(_ws(spark, root), "tree")
+    return _predictions(_ws(spark, root), "tree").drop("model")
 
 
 def forest_predict(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled test example scored by soft vote of its data set's forest."""
-    return _classifier_predictions(_ws(spark, root), "forest")
+    return _predictions(_ws(spark, root), "forest").drop("model")
 
 
 def tree_job(spark: SparkSession, root: str) -> DataFrame:
     """Index labels, split, fit a decision tree on train, score test; report counts and error."""
     ws = _ws(spark, root)
-    return _job_report(ws, _all_predictions(ws).where(F.col("model") == "tree"), None)
+    return _job_report(ws, _predictions(ws, "tree"), None)
 
 
 def forest_job(spark: SparkSession, root: str) -> DataFrame:
     """Index labels, split, fit a random forest on train, score test; report counts and error."""
     ws = _ws(spark, root)
-    return _job_report(ws, _all_predictions(ws).where(F.col("model") == "forest"), None)
+    return _job_report(ws, _predictions(ws, "forest"), None)
 
 
-def _all_predictions(ws: Workspace) -> DataFrame:
-    """Test predictions of the three classifiers, persisted once per workspace."""
+def _predictions(ws: Workspace, model: str) -> DataFrame:
+    """Test predictions of one classifier (tree, forest or bayes), which alone is fitted; written once."""
 
     def build():
-        bayes_preds = bayes_predict(ws.spark, ws.root).select(
-            "example_id", "dataset_id", "label_index", "prediction", F.col("probability").alias("confidence")
-        )
-        parts = [
-            _classifier_predictions(ws, "tree").withColumn("model", F.lit("tree")),
-            _classifier_predictions(ws, "forest").withColumn("model", F.lit("forest")),
-            bayes_preds.withColumn("model", F.lit("bayes")),
-        ]
-        out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        return out.select("example_id", "dataset_id", "model", "label_index", "prediction", "confidence")
+        if model == "bayes":
+            found = bayes_predict(ws.spark, ws.root).withColumnRenamed("probability", "confidence")
+        else:
+            found = _classifier_predictions(ws, model)
+        return found.select("example_id", "dataset_id", F.lit(model).alias("model"), "label_index", "prediction", "confidence")
+
+    return ws.saved(f"predictions-{model}", build)
 
-    return ws._persist("predictions", build)
+
+def _all_predictions(ws: Workspace) -> DataFrame:
+    """Test predictions of the three classifiers."""
+    return _predictions(ws, "tree").unionByName(_predictions(ws, "forest")).unionByName(_predictions(ws, "bayes"))
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +321,7 @@ def _centres(ws: Workspace, k: int = cluster.KMEANS_K) -> DataFrame:
             rows += cluster.centre_rows(ds_id, model)
         return ws.spark.createDataFrame(rows, cluster.CENTRE_SCHEMA)
 
-    return ws.memo(("centres", k), build)
+    return ws.saved(f"kmeans-centres-{k}", build)
 
 
 def _centre_bytes(ws: Workspace, k: int = cluster.KMEANS_K) -> int:
@@ -334,7 +337,7 @@ def _assigned(ws: Workspace, k: int = cluster.KMEANS_K) -> DataFrame:
             rows, _centres(ws, k), _centre_bytes(ws, k), ["example_id", "dataset_id", "label", "part", "indices", "vals"]
         )
 
-    return ws._persist(f"kmeans-assign-{k}", build)
+    return ws.saved(f"kmeans-assign-{k}", build)
 
 
 def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -399,7 +402,10 @@ def _test_silhouette(ws: Workspace, k: int) -> DataFrame:
 
 
 def kmeans_job(spark: SparkSession, root: str) -> DataFrame:
-    """Split, fit k-means on train, assign test rows; report counts, centres found, cost, silhouette."""
+    """Split, fit k-means on train, assign test rows; report counts, centres found, cost, silhouette.
+
+    The centres are written to the work folder as ``kmeans-centres-<k>``, the assignments as ``kmeans-assign-<k>``.
+    """
     ws = _ws(spark, root)
     report = _kmeans_report(ws, cluster.KMEANS_K)
     counts = prepare.split_counts(ws.usable())
@@ -529,9 +535,9 @@ def _gmm_scored(ws: Workspace, part: str) -> DataFrame:
 
 def gmm_assign(spark: SparkSession, root: str) -> DataFrame:
     """Component posteriors and the likeliest component for each usable test row of a fitted mixture."""
-    return _gmm_scored(_ws(spark, root), "test").select(
-        "example_id", "dataset_id", "prediction", "probability", "probabilities"
-    )
+    ws = _ws(spark, root)
+    columns = ["example_id", "dataset_id", "prediction", "probability", "probabilities"]
+    return ws.saved("mixture-assignments", lambda: _gmm_scored(ws, "test").select(*columns))
 
 
 def project_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -551,13 +557,17 @@ def gmm_summary(spark: SparkSession, root: str) -> DataFrame:
 def gmm_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Training rows whose likeliest component is each component, empty ones included."""
     ws = _ws(spark, root)
-    counts = _gmm_scored(ws, "train").groupBy("dataset_id", F.col("prediction").alias("component")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    ids = gmm_fit(spark, root).select("dataset_id", "component")
-    return ids.join(counts, ["dataset_id", "component"], "left").select(
-        "dataset_id", "component", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
-    )
+
+    def build():
+        counts = _gmm_scored(ws, "train").groupBy("dataset_id", F.col("prediction").alias("component")).agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        ids = gmm_fit(spark, root).select("dataset_id", "component")
+        return ids.join(counts, ["dataset_id", "component"], "left").select(
+            "dataset_id", "component", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
+        )
+
+    return ws.saved("mixture-sizes", build)
 
 
 def gmm_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
@@ -588,8 +598,14 @@ def gmm_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gmm_job(spark: SparkSession, root: str) -> DataFrame:
-    """Split, fit a 200-component mixture on train; report the training summary per data set."""
+    """Split, fit a 200-component mixture on train; report the training summary per data set.
+
+    Training cluster sizes and test assignments are written to the work folder as
+    ``mixture-sizes`` and ``mixture-assignments``.
+    """
     ws = _ws(spark, root)
+    gmm_cluster_sizes(spark, root)
+    gmm_assign(spark, root)
     counts = prepare.split_counts(ws.usable())
     summ = gmm_summary(spark, root).join(gmm_log_likelihood(spark, root).drop("n_train"), "dataset_id")
     return counts.join(summ, "dataset_id").select(
@@ -646,10 +662,13 @@ def lda_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def lda_top_terms(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The ``n`` heaviest terms of each topic, ties to the lower feature index."""
-    terms = lda_fit(spark, root)
-    return prepare.top_rows_per_group(
-        terms, ["dataset_id", "topic"], [F.col("weight").desc(), F.col("feature_index").asc()], n
-    ).select("dataset_id", "topic", "rank", "feature_index", "weight")
+
+    def build():
+        order = [F.col("weight").desc(), F.col("feature_index").asc()]
+        top = prepare.top_rows_per_group(lda_fit(spark, root), ["dataset_id", "topic"], order, n)
+        return top.select("dataset_id", "topic", "rank", "feature_index", "weight")
+
+    return _ws(spark, root).saved(f"topic-terms-{n}", build)
 
 
 def lda_top_terms_named(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -666,11 +685,15 @@ def lda_top_terms_named(spark: SparkSession, root: str, n: int = 3) -> DataFrame
 def lda_doc_topics(spark: SparkSession, root: str, all_rows: bool = False) -> DataFrame:
     """Topic mixture of each test document (or of every usable document)."""
     ws = _ws(spark, root)
-    parts = [
-        topics.doc_topics(m, ws.fit_frame(ds, None if all_rows else "test"))
-        for ds, m in sorted(_fitted(_lda_models(ws)).items())
-    ]
-    return _union(parts, "example_id bigint, dataset_id int, topic int, weight double", spark)
+
+    def build():
+        parts = [
+            topics.doc_topics(m, ws.fit_frame(ds, None if all_rows else "test"))
+            for ds, m in sorted(_fitted(_lda_models(ws)).items())
+        ]
+        return _union(parts, "example_id bigint, dataset_id int, topic int, weight double", spark)
+
+    return ws.saved("topic-mixtures-all" if all_rows else "topic-mixtures-test", build)
 
 
 def _lda_bounds(ws: Workspace, k: int = topics.LDA_K, part: str | None = None) -> DataFrame:
@@ -709,8 +732,14 @@ def lda_log_perplexity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lda_job(spark: SparkSession, root: str) -> DataFrame:
-    """Split, fit 2-topic LDA on train; report corpus bound and perplexity over all usable rows."""
+    """Split, fit 2-topic LDA on train; report corpus bound and perplexity over all usable rows.
+
+    The three top terms of each topic and the topic mixtures of test rows are written to the
+    work folder as ``topic-terms-3`` and ``topic-mixtures-test``.
+    """
     ws = _ws(spark, root)
+    lda_top_terms(spark, root)
+    lda_doc_topics(spark, root)
     counts = prepare.split_counts(ws.usable())
     b = _lda_bounds(ws)
     return counts.join(b, "dataset_id").select(

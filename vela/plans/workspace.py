@@ -104,7 +104,7 @@ class Workspace:
     def _digest(self) -> str:
         return hashlib.sha1(f"{self.root}|{self.seed}|{self.version}".encode()).hexdigest()[:16]
 
-    def _persist(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    def saved(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """Write ``build()`` once under the work folder and read it back.
 
         A complete earlier write of the same input files and seed is reused, so restarts
@@ -114,8 +114,8 @@ class Workspace:
 
         def run() -> DataFrame:
             path = f"{work_dir(self.spark)}/vela-{name}-{self._digest()}"
-            if written := complete_outputs(self.spark, f"{path}-*"):
-                return self.spark.read.parquet(written[0])
+            if written := self.written(name):
+                return self.spark.read.parquet(written)
             path = f"{path}-{uuid.uuid4().hex[:12]}"
             writer = build().write.mode("errorifexists")
             if partition_by:
@@ -125,10 +125,15 @@ class Workspace:
 
         return self.memo(("persist", name), run)
 
+    def written(self, name: str) -> str | None:
+        """The folder with the finished table ``name`` for the present input, if there is one."""
+        found = complete_outputs(self.spark, f"{work_dir(self.spark)}/vela-{name}-{self._digest()}-*")
+        return found[0] if found else None
+
     # ------------------------------------------------------------------ prepared tables
     def usable(self) -> DataFrame:
         """Usable examples with their part, persisted and partitioned by dataset_id."""
-        return self._persist(
+        return self.saved(
             "usable",
             lambda: prepare.usable_examples(self.table("examples"), self.table("datasets"), self.seed),
             partition_by="dataset_id",
@@ -136,7 +141,7 @@ class Workspace:
 
     def dictionary(self) -> DataFrame:
         """Label dictionary per data set (label_index_fit), persisted."""
-        return self._persist("labels", lambda: prepare.label_index_fit(self.usable()).coalesce(1))
+        return self.saved("labels", lambda: prepare.label_index_fit(self.usable()).coalesce(1))
 
     def labelled(self) -> DataFrame:
         """Labelled usable rows with their class index."""
