@@ -26,8 +26,11 @@ def test_collisions_follow_the_generalised_jaccard_similarity(spark):
     for k, a, b in pairs:
         same = sum(x == y for x, y in zip(prints[2 * k], prints[2 * k + 1])) / sampling.SAMPLES
         errors.append(same - jaccard(a, b))
-    assert abs(sum(errors)) / len(errors) < 0.025
-    assert max(map(abs, errors)) < 0.3
+    assert abs(sum(errors)) / len(errors) < 0.02
+    assert max(map(abs, errors)) < 0.25
+    # Each of n independent samples agrees with probability j, so the variance is j (1 - j) / n.
+    spread = sum(j * (1 - j) for j in (jaccard(a, b) for _, a, b in pairs))
+    assert sum(e * e for e in errors) < spread / 48
 
 
 def test_odd_texts(docs, texts, no_docs):

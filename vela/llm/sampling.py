@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 64
+PER_ROW = 4  # samples that one row draws; code for many at once is too long for Java to compile
 WORD_BREAK = r"[\x00-\x20]+"
 UNIFORM_BITS = 21
 LEVEL_SCALE = float(1 << 27)  # levels are compared to within this fraction
@@ -58,14 +59,16 @@ def fingerprints(parts: DataFrame, keys: list[str], text: str = "text", versions
     found = parts.select(*keys, *[f.alias(c) for c, f in zip(columns, flags.values())], F.explode(F.split(F.coalesce(F.col(text), F.lit("")), WORD_BREAK)).alias("_word"))
     counted = [F.sum(F.when(F.col("_word") != "", F.col(c)).otherwise(0)).alias(c) for c in columns]
     weights = found.groupBy(*keys, F.xxhash64("_word").alias("_term")).agg(*counted)
-    weights = weights.select(*keys, "_term", *columns, F.explode(F.array_distinct(F.array(*columns))).alias("_n"))
-    # One row a sample, not one column: code for many samples at once is too long for Java to compile.
-    drawn = weights.where("_n > 0 OR _term = xxhash64('')").select(*keys, *columns, "_n", "_term", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("_k"))
-    drawn = drawn.withColumn("_s", sample(F.col("_term"), F.ln("_n"), F.col("_k")))
-    lowest = drawn.groupBy(*keys, "_k").agg(*[F.min(F.when(F.col(c) == F.col("_n"), F.col("_s"))).alias(c) for c in columns])
-    names = [F.coalesce(F.col(c).bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)).cast("int").alias(c) for c in columns]
-    found = lowest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_k", *names))).alias("_all"))
-    return found.select(*keys, *[F.col("_all")[c].alias(v) for c, v in zip(columns, flags)])
+    weights = weights.select(*keys, "_term", *columns, F.explode(F.array_distinct(F.array(*columns))).alias("_n")).where("_n > 0 OR _term = xxhash64('')")
+    drawn = weights.select(*keys, *columns, "_n", "_term", F.ln("_n").alias("_w"), F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(PER_ROW))).alias("_k"))
+    drawn = drawn.select(*keys, *columns, "_n", "_k", *[sample(F.col("_term"), F.col("_w"), F.col("_k") + j).alias(f"_s{j}") for j in range(PER_ROW)])
+    lowest = drawn.groupBy(*keys, "_k").agg(*[F.min(F.when(F.col(c) == F.col("_n"), F.col(f"_s{j}"))).alias(f"{c}_{j}") for c in columns for j in range(PER_ROW)])
+
+    def names(column: str) -> Column:
+        return F.array(*[F.coalesce(F.col(f"{column}_{j}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)).cast("int") for j in range(PER_ROW)])
+
+    found = lowest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_k", *[names(c).alias(c) for c in columns]))).alias("_all"))
+    return found.select(*keys, *[F.slice(F.flatten(F.col("_all")[c]), 1, samples).alias(v) for c, v in zip(columns, flags)])
 
 
 def likeness(a: Column, b: Column) -> Column:
