@@ -22,8 +22,13 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language is found; texts without letters go. Missing languages are filled in."""
+    """Documents in which a language is found; texts without letters go. Missing languages are filled in.
+
+    Where no text has a language to learn from, missing ones stay missing.
+    """
     network = language.fit(docs)
+    if network is None:
+        return docs.where(language.has_letters(F.col("text")))
     found = docs.withColumn("_found", language.identify(F.col("text"), network)["lang"]).where(F.col("_found") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
