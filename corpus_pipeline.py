@@ -15,10 +15,14 @@ from vela.llm.queries import tokenizer_file
 from vela.session import fresh_dir, read_table
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids, each id and text once. A missing id matches a missing id."""
-    ids = ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Documents with their place in the stored table, which tells apart rows that repeat an id or have none."""
+    return docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents at these places."""
+    return docs.join(rows.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +39,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text but for white space."""
-    return _keep(docs, exact_dedup.copies(docs).where("kept"))
+    docs = _with_row(docs)
+    kept = exact_dedup.copies(docs, carry=["_row"]).where("kept")
+    return _keep(docs, kept.groupBy("text_sha256").agg(F.min("_row").alias("_row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return _keep(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    docs = _with_row(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    found = simhash.near_duplicates(docs.select(rank.alias("rank"), "text"), "rank", shingle=3, distance=3)
+    return _keep(docs, found.where("doc_id = component_id").select("doc_id._row"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +20,22 @@ def copies(
     text: str = "text",
     normalise: Callable[[Column], Column] = without_white_space,
     content_hash: Callable[[Column], Column] = F.md5,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """For every document the copy that stays: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Documents are copies when their normalised texts have the same bytes. The one with the
     most characters before normalising stays, then the one with the smallest id. Null texts
     count as empty. A null id comes last and is only kept where no copy has an id. Rows
-    that repeat the id and length of the kept one are kept alike.
+    that repeat the id and length of the kept one are kept alike; columns named in ``carry``
+    are added to the result, to tell them apart.
 
     Grouping on the hash and the text compares the bytes of all texts with equal hashes, and
     tasks reduce their own copies before anything is shuffled. The second pass over the
     documents joins hashes only, so a text that a third of all rows share is no burden.
     """
     original = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(doc_id).alias("id"), normalise(original).alias("content"), F.char_length(original).alias("chars"))
+    rows = docs.select(F.col(doc_id).alias("id"), normalise(original).alias("content"), F.char_length(original).alias("chars"), *carry)
     rows = rows.withColumn("hash", content_hash(F.col("content")))
     # Length and id in one number, which an aggregate can hold in place: longest first, then smallest id.
     per_char = F.lit(str(2**65)).cast("decimal(38,0)")
@@ -47,7 +49,7 @@ def copies(
         .drop("keep")
     )
     return (
-        rows.select("id", "chars", "hash", F.sha2("content", 256).alias("text_sha256"))
+        rows.select("id", "chars", "hash", F.sha2("content", 256).alias("text_sha256"), *carry)
         .join(groups, ["hash", "text_sha256"])
         .select(
             F.col("id").alias("doc_id"),
@@ -55,5 +57,6 @@ def copies(
             "group_size",
             (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("longest"))).alias("kept"),
             "text_sha256",
+            *carry,
         )
     )
