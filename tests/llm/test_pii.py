@@ -70,3 +70,19 @@ def test_contexts_discover_codes_without_a_pattern(spark, no_docs):
     found = df.where("text like 'their%' or text like 'order 77-1-%'").select("text", pii.spans(F.col("text"), contexts).alias("s")).collect()
     assert {r.text[:5]: [(s.start, s.end, s.learned) for s in r.s] for r in found} == {"their": [(14, 24, True)], "order": []}
     assert pii.learn_contexts(no_docs) == {}
+
+
+def test_contexts_count_by_their_own_evidence_and_lead_to_others(spark):
+    # Addresses and codes made up for the test.
+    many = spark.range(30_000).selectExpr("concat('write u', id, '@mail.example.com') AS text")
+    few = [(f"badge b{i}@mail.example.com",) for i in range(400)] + [(f"{word} QX-{i}-77",) for i in range(25) for word in ("badge", "pass")]
+    few += [(f"rare r{i}@mail.example.com",) for i in range(25)] + [(f"order ZZ-{i}-55",) for i in range(50)]
+    contexts = pii.learn_contexts(many.union(spark.createDataFrame(few, "text string")))
+    assert contexts == dict.fromkeys(["write", "badge", "rare", "pass"], "email")
+
+
+def test_many_contexts(spark):
+    contexts = {f"w{chr(97 + i % 26)}{chr(97 + i // 26)}": pii.KINDS[i % 4] for i in range(300)}
+    df = spark.createDataFrame([(f"{word} QX-1-77", kind) for word, kind in [*contexts.items(), ("none", None)]], "text string, kind string")
+    found = df.select("kind", pii.spans(F.col("text"), contexts)["kind"].alias("kinds")).collect()
+    assert all(r.kinds == ([r.kind] if r.kind else []) for r in found)

@@ -4,7 +4,8 @@ Four kinds have patterns of their own: e-mail and IP addresses, card and phone n
 What they match seeds the search for others: the word before a match is a context, and
 contexts and the values found in them form a graph. Scores travel along it in rounds: a
 context is as good as the values it introduces, a value as good as its contexts. Numbers
-and codes that no pattern matches, but a good context introduces, count as personal too.
+and codes that no pattern matches, but a good context introduces, count as personal too,
+and seed the search for further contexts.
 
 Everything is SQL functions. Patterns are written so that matching takes time in
 proportion to the text, also for texts of a single endless word.
@@ -12,6 +13,7 @@ proportion to the text, also for texts of a single endless word.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -97,33 +99,48 @@ def code_spans(text: Column, known: Column) -> Column:
     return F.coalesce(free, none)
 
 
-def learn_contexts(docs: DataFrame, text: str = "text", least_score: float = 0.9, least_share: float = 0.001, least_seeds: int = 20) -> dict[str, str]:
+def learn_contexts(docs: DataFrame, text: str = "text", least_score: float = 0.9, least_seeds: int = 20) -> dict[str, str]:
     """Words that introduce personal data, and the kind that each introduces most.
 
-    A word needs a score of ``least_score`` after the rounds, and ``least_seeds`` and
-    ``least_share`` of all seed values; so there are 1 / ``least_share`` of them at most,
-    however many documents there are. Seed values keep the score 1, others begin at 0.
+    A word needs a score of ``least_score`` after the rounds, and ``least_seeds`` different
+    seed values, however many others there are. Seed values keep the score 1, others begin
+    at 0. What the words found introduce are seeds for the next search, until one finds no
+    further word.
     """
     rows = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
     rows = rows.withColumn("known", pattern_spans(F.col("text")))
     spans = rows.select(F.explode(F.concat("known", code_spans(F.col("text"), F.col("known")))).alias("s")).select("s.*")
-    edges = (
-        spans.where("context != ''")
-        .groupBy("context", F.xxhash64("value").alias("value"), "kind")
-        .agg(F.count("*").alias("n"))
-        .withColumn("seed", (F.col("kind") != "other").cast("double"))
-        .checkpoint()
-    )
+    edges = spans.where("context != ''").select("context", F.xxhash64("value").alias("value"), "kind").distinct().checkpoint()
+    found: dict[str, str] = {}
+    while True:
+        good = _good_contexts(edges, least_score, least_seeds).checkpoint()
+        before, found = found, {r.context: r.kind for r in good.collect()}
+        if found.keys() <= before.keys():
+            return before | found
+        new = edges.where("kind = 'other'").join(good.withColumnRenamed("kind", "new"), "context").groupBy("value").agg(F.min("new").alias("new"))
+        kind = F.when(F.col("kind") == "other", F.coalesce("new", "kind")).otherwise(F.col("kind"))
+        edges = edges.join(new, "value", "left").select("context", "value", kind.alias("kind")).checkpoint()
+
+
+def _good_contexts(edges: DataFrame, least_score: float, least_seeds: int) -> DataFrame:
+    """``context, kind`` of the words that pass, from ``context, value, kind``; values of the kind ``other`` are no seeds."""
+    edges = edges.withColumn("seed", (F.col("kind") != "other").cast("double"))
     values = edges.groupBy("value").agg(F.max("seed").alias("score"))
     for _ in range(ROUNDS):
         contexts = edges.join(values, "value").groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("quality"))
         values = edges.join(contexts, "context").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("quality")).alias("score"))
-    seeds = edges.where("seed = 1")
-    total = seeds.count()
-    kinds = seeds.groupBy("context", "kind").agg(F.count("*").alias("n"))
+    kinds = edges.where("seed = 1").groupBy("context", "kind").agg(F.count("*").alias("n"))
     best = kinds.groupBy("context").agg(F.max_by("kind", F.struct("n", "kind")).alias("kind"), F.sum("n").alias("n"))
-    good = best.where(F.col("n") >= max(least_seeds, least_share * total)).join(contexts.where(F.col("quality") >= least_score), "context")
-    return {r.context: r.kind for r in good.select("context", "kind").collect()}
+    return best.where(F.col("n") >= least_seeds).join(contexts.where(F.col("quality") >= least_score), "context").select("context", "kind")
+
+
+def _kind_of(contexts: dict[str, str]) -> Callable[[Column], Column]:
+    """Looks up a word's kind. Spark searches a map from its start, so the words are dealt out to many small ones."""
+    parts: list[list[Column]] = [[] for _ in range(len(contexts) // 8 + 1)]
+    for word, kind in sorted(contexts.items()):
+        parts[zlib.crc32(word.encode()) % len(parts)] += [F.lit(word), F.lit(kind)]
+    maps = F.array(*[F.create_map(*p).cast("map<string,string>") for p in parts])
+    return lambda word: F.get(maps, (F.crc32(word) % len(parts)).cast("int"))[word]
 
 
 def spans(text: Column, contexts: dict[str, str] | None = None) -> Column:
@@ -135,8 +152,8 @@ def spans(text: Column, contexts: dict[str, str] | None = None) -> Column:
     """
     known = pattern_spans(text)
     if contexts:
-        kinds = F.create_map(*[F.lit(x) for pair in sorted(contexts.items()) for x in pair])
-        codes = F.transform(code_spans(text, known), lambda c: c.withField("kind", kinds[c["context"]]))
+        kind_of = _kind_of(contexts)
+        codes = F.transform(code_spans(text, known), lambda c: c.withField("kind", kind_of(c["context"])))
         known = F.concat(known, F.filter(codes, lambda c: c["kind"].isNotNull()))
     order = F.array(*[F.lit(k) for k in KINDS])
     keyed = F.transform(known, lambda s: F.struct(s["start"].alias("a"), F.array_position(order, s["kind"]).alias("b"), s.alias("s")))
