@@ -29,6 +29,13 @@ def test_held_out_texts(spark, docs, texts, no_docs):
     assert docs.select(toxicity.score(F.col("text"), empty).alias("s")).distinct().first().s == 0.5
 
 
+def test_every_labelled_text_counts(spark):
+    # Each invented word stands in the copies of one text only.
+    copied = [(f"{word} {word} {word}", 1) for word in ("grutz", "blemp", "quodd", "fiskk", "wubba", "hjorn", "ympel", "cadge") for _ in range(50)]
+    model = toxicity.fit(spark.createDataFrame([*made_texts(200, 1), *copied], "text string, toxic int"))
+    assert all(model.text(text) > 0 for text, _ in copied)
+
+
 def test_shared_counts_smooth_rare_expressions():
     rows = [("", 100, 1000, 3, 3), ("a", 50, 500, 1, 1), ("b", 50, 0, 1, 0), ("c", 0, 1, 0, 1)]
     found = toxicity.evidence_of(rows, discount=0.75, margin=1.5)

@@ -124,20 +124,26 @@ def fit(
 
     The counts cover every word of every labelled text. Beginnings need ``least_count`` and
     ``least_share`` of all words, so the model holds ``longest / least_share`` of them at
-    most. The curve is fitted on up to ``curve_rows`` rows of a fourth of the texts. With
-    only one label, or no rows, every text gets that label's share as its score.
+    most. The curve is fitted on up to ``curve_rows`` rows of a fourth of the texts, with a
+    model of the others: texts that a model has counted look clearer to it than new ones.
+    With only one label, or no rows, every text gets that label's share as its score.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    fold = F.pmod(F.xxhash64("text"), F.lit(4))
-    starts = count_beginnings(docs.where(fold != 3), "text", "label", longest).checkpoint()
-    kinds = starts.where("start != ''").groupBy(F.expr("left(start, char_length(start) - 1)").alias("start"))
-    kinds = kinds.agg(F.count_if(F.col("toxic") > 0).alias("kt"), F.count_if(F.col("ordinary") > 0).alias("ko"))
-    top = starts.where("start = ''").select(F.col("toxic") + F.col("ordinary")).first()
-    least = max(least_count, least_share * (top[0] if top else 0))
-    rows = starts.where(F.col("toxic") + F.col("ordinary") >= least).join(kinds, "start", "left").na.fill(0, ["kt", "ko"])
-    model = Toxicity(evidence_of([tuple(r) for r in rows.select("start", "toxic", "ordinary", "kt", "ko").collect()], discount, margin), longest)
-    curve = docs.where(fold == 3).select("label", F.xxhash64("text", F.lit(1)).alias("h"), evidence(F.col("text"), model).alias("x"))
+    held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 3
+
+    def learn(starts: DataFrame) -> Toxicity:
+        kinds = starts.where("start != ''").groupBy(F.expr("left(start, char_length(start) - 1)").alias("start"))
+        kinds = kinds.agg(F.count_if(F.col("toxic") > 0).alias("kt"), F.count_if(F.col("ordinary") > 0).alias("ko"))
+        top = starts.where("start = ''").select(F.col("toxic") + F.col("ordinary")).first()
+        least = max(least_count, least_share * (top[0] if top else 0))
+        rows = starts.where(F.col("toxic") + F.col("ordinary") >= least).join(kinds, "start", "left").na.fill(0, ["kt", "ko"])
+        return Toxicity(evidence_of([tuple(r) for r in rows.select("start", "toxic", "ordinary", "kt", "ko").collect()], discount, margin), longest)
+
+    most = count_beginnings(docs.where(~held_back), "text", "label", longest).checkpoint()
+    curve = docs.where(held_back).select("label", F.xxhash64("text", F.lit(1)).alias("h"), evidence(F.col("text"), learn(most)).alias("x"))
     points = curve.orderBy("h", "label").limit(curve_rows).select("x", "label").toPandas()
+    rest = count_beginnings(docs.where(held_back), "text", "label", longest)
+    model = learn(most.union(rest).groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).checkpoint())
     if len(points):
         model.slope, model.base = fit_curve(points.x.to_numpy(), points.label.to_numpy())
     return model
