@@ -12,6 +12,9 @@ Each module holds one operator with a general interface over DataFrames:
 * ``language``: language identification by a recurrent network over bytes
 * ``sampling``: document fingerprints by consistent weighted sampling
 * ``toxicity``: toxicity by class-conditional language models
+* ``whitening``: main directions of embeddings by Lanczos bidiagonalisation
+* ``merkle``: one digest for a data set, with a proof for each row
+* ``url_filter``: allow and block lists for web addresses
 
-``queries`` applies them to the tables ``documents`` and ``pages``.
+``queries`` applies them to the tables ``documents``, ``pages`` and ``embeddings``.
 """

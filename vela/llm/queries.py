@@ -1,4 +1,4 @@
-"""The operators applied to the tables ``documents`` and ``pages``, one function each.
+"""The operators applied to the tables ``documents``, ``pages`` and ``embeddings``, one function each.
 
 Every function takes the session and the folder with the tables and reads whole tables
 and whole texts. Tokenizer files come from the folder that TOKENIZER_DIR names.
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vela.llm import byte_bpe, exact_dedup, language, licenses, packing, pii, sampling, simhash, toxicity, warc
+from vela.llm import byte_bpe, exact_dedup, language, licenses, packing, pii, sampling, simhash, toxicity, url_filter, warc, whitening
 from vela.llm.ordering import followers
 from vela.session import fresh_dir, read_table
 
@@ -157,3 +157,39 @@ def toxic_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs.where(~held_out).join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete embedding along the 32 main directions of all, each scaled to unit variance."""
+    vectors = read_table(spark, sf_dir, "embeddings").where(whitening.complete(F.col("embedding")))
+    vectors = vectors.select("vec_id", whitening.quantised(F.col("embedding"), scale=64, offset=1_000_000).alias("x"))
+    model = whitening.fit(vectors, "x", components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = vectors.select("vec_id", whitening.whiten(F.col("x"), model).alias("w"))
+    found = found.select("vec_id", F.col("w.deviation").alias("deviation"), F.posexplode("w.whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+# Which sites to take pages from: host, path and verdict.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_filter.judge(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
