@@ -126,7 +126,7 @@ def encode(text: Column, ranks: bytes) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return _lists(encode_texts(texts.to_pylist(), ranks), pa.int32())
 
-    return run(text)
+    return run.asNondeterministic()(text)  # so that Spark does not encode again for each use of the ids
 
 
 def offsets(text: Column, ids: Column, ranks: bytes) -> Column:
