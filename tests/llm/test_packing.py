@@ -39,3 +39,9 @@ def test_open_sequences_are_bounded_and_documents_mostly_whole():
     pieces = [p for s in packing.pack_documents(docs, 128, open_sequences=16) for p in s]
     assert sum(len(p[2]) for p in pieces) == sum(len(d) for _, d in docs)
     assert len(pieces) < 1.4 * len(docs)
+
+
+def test_an_endless_document_is_copied_once():
+    # 30 million tokens: copying the rest for every sequence would take hours.
+    pieces = [p for s in packing.pack_documents([(1, b"abcd" * 30_000_000), (2, b"efgh")], 2048) for p in s]
+    assert sum(len(p[2]) for p in pieces) == 4 * 30_000_001

@@ -36,6 +36,18 @@ FOLDED = "\u0130"  # below it a letter's lower case is one letter, whatever stan
 Piece = tuple[int | None, int, bytes, int]  # document, first token, ids as little-endian unsigned 32-bit numbers, tokens of the document
 
 
+class KnownWords(dict):
+    """Token ids by word. A new word gets an empty place, which its ids are written to later."""
+
+    def __init__(self, *words):
+        super().__init__(*words)
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        self[word] = self.new[word] = ids = bytearray()
+        return ids
+
+
 class WordTokens:
     """Token ids by word, for tokenizers that drop white space and never merge across it.
 
@@ -48,7 +60,7 @@ class WordTokens:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = KnownWords({"": b""})
         parts = json.loads(tokenizer)
         mark = parts["model"].get("end_of_word_suffix")
         self.merges = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
@@ -75,31 +87,37 @@ class WordTokens:
     def _only_letters(self, word: str) -> bool:
         return self.folds and word.isalpha() and (word.isascii() or max(word) < FOLDED)
 
-    def _stem(self, word: str) -> tuple[str, str]:
-        """The stem and the punctuation after it; other words are their own stems."""
-        stem = word.rstrip(PUNCTUATION)
-        if self._only_letters(stem):
-            return stem.lower(), word[len(stem) :]
-        return word, ""
-
-    def learn(self, words: set[str]) -> None:
-        stems = {w: self._stem(w) for w in words}
-        new = {s for pair in stems.values() for s in pair}.difference(self.known)
-        letters = {s for s in new if self._only_letters(s)}
-        for some, merge in ((list(letters), self._merge_letters), (list(new - letters), self._merge)):
+    def learn(self, words: dict[str, bytearray]) -> None:
+        """Write the ids of new words where they are waited for, and keep them."""
+        known, whole, cut, letters = self.known, [], [], set()
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if self._only_letters(stem):
+                folded, end = stem.lower(), word[len(stem) :]
+                cut.append((word, folded, end))
+                if folded in words or folded not in known:
+                    letters.add(folded)
+                if end and end not in words and end not in known:
+                    whole.append(end)
+                    known[end] = b""
+            else:
+                whole.append(word)
+        for some, merge in ((list(letters), self._merge_letters), (whole, self._merge)):
             if some:
-                self.known.update(zip(some, merge(some), strict=True))
-        self.known.update({w: self.known[s] + self.known[e] for w, (s, e) in stems.items()})
+                known.update(zip(some, merge(some), strict=True))
+        for word, stem, end in cut:
+            known[word] = known[stem] + known[end] if end else known[stem]
+        for word, ids in words.items():
+            ids += known[word]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known = KnownWords({"": b""})
         words = [BLANKS.split(t) if any(s in t for s in SEPARATORS) else t.split() for t in texts]
-        present = set().union(*words)
-        missing = present.difference(self.known)
-        if len(self.known) + len(missing) > CACHED_WORDS:
-            self.known, missing = {"": b""}, present - {""}
-        if missing:
-            self.learn(missing)
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        parts = [list(map(self.known.__getitem__, ws)) for ws in words]
+        new, self.known.new = self.known.new, {}
+        self.learn(new)
+        return [b"".join(p) for p in parts]
 
 
 @functools.lru_cache(maxsize=2)
@@ -113,21 +131,21 @@ def pack_documents(documents: Iterable[tuple[int | None, bytes]], length: int, o
 
     def cut(piece: Piece, n: int) -> tuple[Piece, Piece]:
         doc, start, ids, total = piece
-        return (doc, start, ids[: 4 * n], total), (doc, start + n, ids[4 * n :], total)
+        return (doc, start, bytes(ids[: 4 * n]), total), (doc, start + n, ids[4 * n :], total)
 
     def put(room: int, pieces: list[Piece]) -> None:
         at = next((i for i, (r, _) in enumerate(waiting) if r >= room), len(waiting))
         waiting.insert(at, (room, pieces))
 
     for doc, ids in documents:
-        rest: Piece = (doc, 0, ids, len(ids) // 4)
+        rest: Piece = (doc, 0, memoryview(ids), len(ids) // 4)  # a view, so that a cut copies its piece only
         while len(rest[2]) >= 4 * length:
             full, rest = cut(rest, length)
             yield [full]
         while n := len(rest[2]) // 4:
             at = next((i for i, (room, _) in enumerate(waiting) if room >= n), None)
             if at is None and len(waiting) < open_sequences:
-                put(length - n, [rest])
+                put(length - n, [cut(rest, n)[0]])
                 break
             room, pieces = waiting.pop(at or 0)
             head, rest = cut(rest, min(n, room))
