@@ -149,6 +149,6 @@ def manifest(rows: DataFrame, group: str, key: str, columns: list[str], received
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     received = F.lit(None).cast("string") if received is None else received
     leaves = rows.select(tree.alias("tree"), F.col(key).alias("key"), digest(*map(F.col, columns)).alias("node"), received.alias("received"))
-    leaves = _numbered(leaves, ["tree"], ["key", "node"]).withColumn("key", F.col("key").cast("string"))
+    leaves = _numbered(leaves.checkpoint(), ["tree"], ["key", "node"]).withColumn("key", F.col("key").cast("string"))
     found = _ways(leaves, height, lambda tops: _across(tops, height), _proofs, PROOF)
     return found.select(F.col("key").cast(rows.schema[key].dataType).alias(key), *[c for c in found.columns if c != "key"])
