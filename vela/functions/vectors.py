@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def sorted_entries(indices: str = "indices", vals: str = "vals") -> Column:
@@ -61,3 +63,16 @@ def with_features(df: DataFrame, size: int, out: str = "features") -> DataFrame:
     v = VectorSizeHint(inputCol=dense, size=size, handleInvalid="error").transform(v)
     v = VectorAssembler(inputCols=[dense], outputCol=out).transform(v)
     return v.drop(dense)
+
+
+def stored_vector(size: str | int, indices: str = "indices", vals: str = "vals") -> Column:
+    """Sparse entries in the form in which MLlib vectors are stored; :func:`read_vectors` reads them as such."""
+    width = F.lit(size) if isinstance(size, int) else F.col(size)
+    return F.struct(F.lit(0).cast("tinyint").alias("type"), width.cast("int").alias("size"), F.col(indices).alias("indices"), F.col(vals).alias("values"))
+
+
+def read_vectors(spark: SparkSession, path: str, column: str = "features") -> DataFrame:
+    """A Parquet table whose stored vectors are read as MLlib vectors, without expanding them."""
+    fields = spark.read.parquet(path).schema.fields
+    schema = StructType([StructField(f.name, VectorUDT()) if f.name == column else f for f in fields])
+    return spark.read.schema(schema).parquet(path)

@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -84,6 +86,25 @@ def fit(train: DataFrame, catalog: DataFrame, smoothing: float = SMOOTHING) -> D
     )
 
 
+def fit_model(train: DataFrame, smoothing: float = SMOOTHING):
+    """The same model as an MLlib one, of one data set's rows with ``label_index`` and ``features``.
+
+    It numbers the classes that occur in train, in ascending order.
+    """
+    return NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial", smoothing=smoothing).fit(train)
+
+
+def predictions(model, classes: list[int], rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Class index with the highest posterior (ties to the lowest), its probability, and all log scores by class.
+
+    ``classes`` are the class indices that occur in train, ascending.
+    """
+    place = F.col("prediction").cast("int")
+    index = F.get(F.lit(classes).cast("array<int>"), place)
+    scored = model.transform(rows)
+    return scored.select(*keep, index.alias("prediction"), vector_to_array("probability")[place].alias("confidence"), vector_to_array("rawPrediction").alias("scores"))
+
+
 def _finish(scored: DataFrame, keep: list[str]) -> DataFrame:
     return scored.select(
         *keep,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vela.operators.running import running_totals
+
 
 def accuracy(preds: DataFrame) -> DataFrame:
     """Per data set and model: n_test, n_correct, accuracy."""
@@ -56,3 +58,18 @@ def class_metrics(confusion: DataFrame) -> DataFrame:
             2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
         ).otherwise(F.lit(0.0)),
     )
+
+
+def roc_auc(scored: DataFrame, group: list[str]) -> DataFrame:
+    """Per group the share of (positive, negative) pairs in which the positive scores higher; a tie counts half.
+
+    ``scored``: the group's columns, ``positive`` and ``score``. Equal scores are counted first,
+    and each then meets the number of negatives below it, so no pair is formed and no task
+    holds a whole group. Columns: group, n_positive, n_negative, auc (null without both).
+    """
+    counts = scored.groupBy(*group, "score").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("n"))
+    ranked = running_totals(counts, group, ["score"], {"p": "p", "n": "n"})
+    won = F.sum(F.col("p") * (F.col("n_before") + F.col("n") / 2))
+    sums = ranked.groupBy(*group).agg(F.max("p_total").alias("n_positive"), F.max("n_total").alias("n_negative"), won.alias("won"))
+    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
+    return sums.select(*group, "n_positive", "n_negative", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))

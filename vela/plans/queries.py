@@ -8,14 +8,18 @@ Shared steps (preparation, split, label dictionary, fitted models) come from the
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vela.functions.vectors import dense_array
 from vela.operators import bayes, cluster, evaluate, prepare, profile, topics, trees
+from vela.operators.directions import main_directions
 from vela.plans.workspace import FitFailed, Workspace
 from vela.functions import libsvm as libsvm_fx
-from vela.sources import libsvm, sinks
+from vela.sources import landing, libsvm, sinks
 from vela.streaming import jobs as stream_jobs
 from vela.session import fresh_dir, work_dir
 
@@ -90,10 +94,6 @@ def _bayes_model_bytes(ws: Workspace) -> int:
     return sum(8 * classes.get(d["dataset_id"], 0) * int(d["n_features"]) for d in ws.datasets("count"))
 
 
-def _bayes_scored(ws: Workspace, rows: DataFrame, keep: list[str]) -> DataFrame:
-    return bayes.predict(rows, _bayes_model(ws), keep, _bayes_model_bytes(ws))
-
-
 def bayes_fit(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed log priors and per-class log feature frequencies for each count data set."""
     return _bayes_model(_ws(spark, root))
@@ -101,9 +101,8 @@ def bayes_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def bayes_predict(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes class and its posterior share for each labelled test example of a count data set."""
-    ws = _ws(spark, root)
-    test = ws.labelled().where((F.col("part") == "test") & (F.col("kind") == "count"))
-    return _bayes_scored(ws, test, ["example_id", "dataset_id", "label_index"])
+    found = _predictions(_ws(spark, root), "bayes").drop("model", "scores")
+    return found.withColumnRenamed("confidence", "probability")
 
 
 def _job_report(ws: Workspace, predictions: DataFrame, kind: str | None) -> DataFrame:
@@ -136,18 +135,25 @@ def bayes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- trees and forests
+FAMILIES = {
+    "tree": (trees.fit_tree, trees.load_tree),
+    "forest": (trees.fit_forest, trees.load_forest),
+    "bayes": (bayes.fit_model, NaiveBayesModel.load),
+}
+
+
 def _fit_classifier(ws: Workspace, kind: str) -> dict:
-    """Per data set (tree or forest model, saved path); data sets without training rows are skipped."""
+    """Per data set (model, saved path) of one classifier, fitted once for the present input, in whatever session.
+
+    Data sets without training rows are skipped, and so are signed ones for Naive Bayes.
+    """
+    train, load = FAMILIES[kind]
 
     def fit(ds):
-        train = ws.fit_frame(ds["dataset_id"], "train", labelled=True)
-        model = trees.fit_tree(train) if kind == "tree" else trees.fit_forest(train)
-        path = fresh_dir(ws.spark, f"vela-model-{kind}-{ds['dataset_id']}")
-        model.write().save(path)
-        return model, path
+        i = ds["dataset_id"]
+        return ws.kept_model(f"model-{kind}-{i}", lambda: train(ws.fit_frame(i, "train", labelled=True)), load)
 
-    todo = [d for d in ws.datasets() if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
-    todo = [d for d in todo if ws.num_classes().get(d["dataset_id"], 0) > 0]
+    todo = [d for d in ws.datasets("count" if kind == "bayes" else None) if ws.train_classes().get(d["dataset_id"])]
     return ws.fit_all(kind, todo, fit)
 
 
@@ -186,30 +192,36 @@ def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     return _nodes(_ws(spark, root), "forest")
 
 
+def saved_classifiers(ws: Workspace, kind: str) -> dict:
+    """Per data set (model, saved path) of one classifier; see :func:`_fit_classifier`."""
+    return _fitted(_fit_classifier(ws, kind))
+
+
+def score_classifier(ws: Workspace, kind: str, dataset_id: int, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Rows with ``features``, scored by the saved model: ``keep``, prediction, confidence, and scores by class for Naive Bayes."""
+    model, _ = _fit_classifier(ws, kind)[dataset_id]
+    if kind == "bayes":
+        return bayes.predictions(model, ws.train_classes()[dataset_id], rows, keep)
+    return trees.predictions(model, rows, keep).withColumn("scores", F.lit(None).cast("array<double>"))
+
+
 def _classifier_predictions(ws: Workspace, kind: str) -> DataFrame:
     keep = ["example_id", "dataset_id", "label_index"]
     parts = []
-    for ds_id, (model, _path) in sorted(_fitted(_fit_classifier(ws, kind)).items()):
-        test = ws.fit_frame(ds_id, "test", labelled=True)
-        parts.append(trees.predictions(model, test, keep).withColumn("label_index", F.col("label_index").cast("int")))
-    if not parts:
-        return ws.spark.createDataFrame(
-            [], "example_id bigint, dataset_id int, label_index int, prediction int, confidence double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for ds_id in sorted(_fitted(_fit_classifier(ws, kind))):
+        test = ws.vectors(ds_id, "test").where("label_index IS NOT NULL")
+        parts.append(score_classifier(ws, kind, ds_id, test, keep))
+    return _union(parts, "example_id bigint, dataset_id int, label_index int, prediction int, confidence double, scores array<double>", ws.spark)
 
 
 def tree_predict(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled test example walked down its data set's decision tree."""
-    return _predictions(_ws(spark, root), "tree").drop("model")
+    return _predictions(_ws(spark, root), "tree").drop("model", "scores")
 
 
 def forest_predict(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled test example scored by soft vote of its data set's forest."""
-    return _predictions(_ws(spark, root), "forest").drop("model")
+    return _predictions(_ws(spark, root), "forest").drop("model", "scores")
 
 
 def tree_job(spark: SparkSession, root: str) -> DataFrame:
@@ -228,18 +240,15 @@ def _predictions(ws: Workspace, model: str) -> DataFrame:
     """Test predictions of one classifier (tree, forest or bayes), which alone is fitted; written once."""
 
     def build():
-        if model == "bayes":
-            found = bayes_predict(ws.spark, ws.root).withColumnRenamed("probability", "confidence")
-        else:
-            found = _classifier_predictions(ws, model)
-        return found.select("example_id", "dataset_id", F.lit(model).alias("model"), "label_index", "prediction", "confidence")
+        found = _classifier_predictions(ws, model)
+        return found.select("example_id", "dataset_id", F.lit(model).alias("model"), "label_index", "prediction", "confidence", "scores")
 
     return ws.saved(f"predictions-{model}", build)
 
 
 def _all_predictions(ws: Workspace) -> DataFrame:
     """Test predictions of the three classifiers."""
-    return _predictions(ws, "tree").unionByName(_predictions(ws, "forest")).unionByName(_predictions(ws, "bayes"))
+    return _union([_predictions(ws, m).drop("scores") for m in FAMILIES], "", ws.spark)
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -287,6 +296,35 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """How well each classifier ranks the larger label above the other, for data sets with two labels.
+
+    Trees and forests rank by the probability of the larger label, Naive Bayes by the difference of
+    its log scores, which does not round to 0 or 1. Null where a class is missing from train or test.
+    """
+    ws = _ws(spark, root)
+    two = ws.dictionary().groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"), F.max_by("label_index", "label").alias("larger"), F.collect_set("label_index").alias("classes")).where("n = 2")
+    pairs = {r.dataset_id: r for r in two.collect()}
+    both = [ds for ds in pairs if len(ws.train_classes().get(ds, [])) == 2]
+    asked = [(d["dataset_id"], m) for d in ws.datasets() if d["dataset_id"] in pairs for m in FAMILIES if m != "bayes" or d["kind"] == "count"]
+    larger = spark.createDataFrame([(ds, r.larger) for ds, r in pairs.items()], "dataset_id int, larger int")
+    tests = ws.labelled().where("part = 'test'").join(larger, "dataset_id").groupBy("dataset_id")
+    counts = tests.agg(F.count_if(F.col("label_index") == F.col("larger")).alias("n_positive"), F.count_if(F.col("label_index") != F.col("larger")).alias("n_negative"))
+
+    share = F.when(F.col("prediction") == F.col("larger"), F.col("confidence")).otherwise(1 - F.col("confidence"))
+    margin = F.get("scores", F.col("larger")) - F.get("scores", 1 - F.col("larger"))
+    models = sorted({m for _, m in asked})
+    scored = _union([_predictions(ws, m) for m in models], "dataset_id int, model string, label_index int, prediction int, confidence double, scores array<double>", spark)
+    scored = scored.where(F.col("dataset_id").isin(both)).join(larger, "dataset_id")
+    scored = scored.select("dataset_id", "model", (F.col("label_index") == F.col("larger")).alias("positive"), F.coalesce(margin, share).alias("score"))
+    found = evaluate.roc_auc(scored, ["dataset_id", "model"]).select("dataset_id", "model", "auc")
+    asked = spark.createDataFrame(asked, "dataset_id int, model string")
+    zero = F.lit(0).cast("bigint")
+    return asked.join(counts, "dataset_id", "left").join(found, ["dataset_id", "model"], "left").select(
+        "dataset_id", "model", F.coalesce("n_positive", zero).alias("n_positive"), F.coalesce("n_negative", zero).alias("n_negative"), "auc"
+    )
+
+
 def preview_predictions(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` test predictions of each classifier per data set, by example_id."""
     preds = _all_predictions(_ws(spark, root))
@@ -460,6 +498,27 @@ def kmeans_outliers(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     ).select("dataset_id", "rank", "example_id", "cluster", "distance")
 
 
+# --------------------------------------------------------------------------- main directions
+def pca_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each data set's ``k`` main directions: variance, share of the whole variance, and loadings.
+
+    The coordinates of every usable example along them are written to the work folder as
+    ``coordinates-<k>`` (example_id, dataset_id, coordinates).
+    """
+    ws = _ws(spark, root)
+    found = ws.fit_all(("directions", k), ws.datasets(), lambda d: main_directions(ws.vectors(d["dataset_id"]), k, dense=d["kind"] == "real"))
+    found = {ds: f for ds, f in _fitted(found).items() if f}
+
+    def coordinates():
+        rows = {ds: ws.usable().where(F.col("dataset_id") == ds) for ds in found}
+        parts = [rows[ds].select("example_id", "dataset_id", f.coordinates(F.col("indices"), F.col("vals")).alias("coordinates")) for ds, f in sorted(found.items())]
+        return _union(parts, "example_id bigint, dataset_id int, coordinates array<double>", spark)
+
+    ws.saved(f"coordinates-{k}", coordinates)
+    rows = [(ds, i + 1, *row) for ds, f in sorted(found.items()) for i, row in enumerate(zip(f.variances.tolist(), f.shares.tolist(), f.loadings.tolist()))]
+    return spark.createDataFrame(rows, "dataset_id int, component int, variance double, share double, loadings array<double>")
+
+
 # --------------------------------------------------------------------------- Gaussian mixtures
 def _gmm_models(ws: Workspace) -> dict:
     def fit(ds):
@@ -880,28 +939,23 @@ def libsvm_scan_failures(spark: SparkSession, root: str) -> DataFrame:
     return libsvm.scan(ws.table("svm_files"), ws.table("svm_lines"))[1]
 
 
-def _ingested(ws: Workspace) -> tuple[DataFrame, DataFrame]:
-    def build():
-        base = fresh_dir(ws.spark, "vela-ingest")
-        staged = libsvm.ingest_staged(ws.table("svm_files"), ws.table("svm_lines"))
-        staged.write.partitionBy("status").parquet(f"{base}/staged")
-        curated, quarantine = libsvm.ingest_from_staged(ws.spark.read.parquet(f"{base}/staged"))
-        curated.write.partitionBy("dataset_id").parquet(f"{base}/curated")
-        quarantine.write.parquet(f"{base}/quarantine")
-        return ws.spark.read.parquet(f"{base}/curated"), ws.spark.read.parquet(f"{base}/quarantine")
-
-    return ws.memo("ingest", build)
+def load_landed(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """The deliveries of ``root`` and the store of their vectors, with all that has landed since the last run."""
+    ws = _ws(spark, root)
+    files, store = ws.table("svm_files"), f"{work_dir(spark)}/vela-landing-{hashlib.sha1(ws.root.encode()).hexdigest()[:16]}"
+    landing.load(files, ws.table("svm_lines"), store)
+    return files, store
 
 
 def libsvm_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The curated vector table loaded from the latest delivery of each file name."""
-    curated, _ = _ingested(_ws(spark, root))
+    """The curated vector table loaded from the latest delivery of each file name; only new deliveries are parsed."""
+    curated = landing.curated(*load_landed(spark, root))
     return curated.select("file_name", "line_no", "file_id", "dataset_id", "label", "size", "indices", "vals")
 
 
 def libsvm_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Bad lines of the latest deliveries, with file_id, line_no and raw text."""
-    return _ingested(_ws(spark, root))[1]
+    return landing.quarantine(*load_landed(spark, root)).select("file_id", "line_no", "line")
 
 
 def file_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vela.functions.split import DEFAULT_SEED
-from vela.functions.vectors import with_features
+from vela.functions.vectors import read_vectors, stored_vector, with_features
 from vela.operators import prepare
 from vela.session import complete_outputs, input_version, read_table, work_dir
 
@@ -191,7 +191,45 @@ class Workspace:
             cols.append(F.col("label_index").cast("double").alias("label_index", metadata=meta))
         return with_features(rows.select(*cols), int(ds["n_features"]))
 
+    def vectors(self, dataset_id: int, part: str | None = None) -> DataFrame:
+        """One data set's usable rows as MLlib vectors, read as they are stored: nothing is shuffled or expanded.
+
+        Columns: example_id, label, label_index (null without a label), part, features, dataset_id.
+        """
+
+        def build():
+            classes = self.dictionary().select("dataset_id", "label", "label_index")
+            rows = self.usable().join(classes, ["dataset_id", "label"], "left")
+            return rows.select("example_id", "label", "label_index", "part", stored_vector("n_features").alias("features"), "dataset_id")
+
+        self.saved("vectors", build, partition_by="dataset_id")
+        rows = self.memo("vectors", lambda: read_vectors(self.spark, self.written("vectors"))).where(F.col("dataset_id") == dataset_id)
+        return rows if part is None else rows.where(F.col("part") == part)
+
+    def train_classes(self) -> dict[int, list[int]]:
+        """Per data set the class indices that occur in train, ascending."""
+
+        def build():
+            rows = self.labelled().where("part = 'train'").select("dataset_id", "label_index").distinct().collect()
+            return {ds: sorted(r.label_index for r in rows if r.dataset_id == ds) for ds in {r.dataset_id for r in rows}}
+
+        return self.memo("train_classes", build)
+
     # ------------------------------------------------------------------ models
+    def kept_model(self, name: str, fit: Callable[[], Any], load: Callable[[str], Any]) -> tuple[Any, str]:
+        """The model saved under this name for the present input, or else a new one, which is saved; and its folder.
+
+        A save that a stop has interrupted lacks the model's data, which come last, and is not used.
+        """
+        pattern = f"{work_dir(self.spark)}/vela-{name}-{self._digest()}"
+        if found := complete_outputs(self.spark, f"{pattern}-*/data"):
+            path = found[0].removesuffix("/data")
+            return load(path), path
+        path = f"{pattern}-{uuid.uuid4().hex[:12]}"
+        model = fit()
+        model.write().save(path)
+        return model, path
+
     def fit_all(self, kind: str, datasets: list[dict], fit: Callable[[dict], Any]) -> dict[int, Any]:
         """Fit one model per data set concurrently; failures are kept as FitFailed."""
 
