@@ -38,13 +38,13 @@ def test_jobs_run_on_plain_files(spark, letters):
 
 
 def test_settings_reach_the_models(spark, letters):
-    vectors = LabelledVectors.from_libsvm(spark, f"{letters}/a.txt")
-    assert vectors.n_features == 9  # the largest index in the file
+    vectors = LabelledVectors.from_libsvm(spark, letters)
+    assert vectors.n_features == 9  # the largest index in the files
     assert vectors.run("tree", max_depth=1).model.depth == 1
     assert len(vectors.run("forest", num_trees=7).model.trees) == 7
     assert len(vectors.run("kmeans", k=4).model.clusterCenters()) == 4
     assert vectors.run("gmm", k=2).model.getK() == 2
-    other = LabelledVectors.from_libsvm(spark, f"{letters}/a.txt", seed=2, train_share=0.5)
+    other = LabelledVectors.from_libsvm(spark, letters, seed=2, train_share=0.5)
     assert other.run("tree").n_train < vectors.run("tree").n_train
 
 
