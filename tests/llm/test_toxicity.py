@@ -1,5 +1,7 @@
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from vela.llm import toxicity
@@ -36,8 +38,58 @@ def test_every_labelled_text_counts(spark):
     assert all(model.text(text) > 0 for text, _ in copied)
 
 
-def test_shared_counts_smooth_rare_expressions():
-    rows = [("", 100, 1000, 3, 3), ("a", 50, 500, 1, 1), ("b", 50, 0, 1, 0), ("c", 0, 1, 0, 1)]
-    found = toxicity.evidence_of(rows, discount=0.75, margin=1.5)
-    assert found["a"] == 0 and found["b"] > 3
-    assert abs(found["c"]) < found["b"]
+def spelling(texts, discount=0.75, context=3):
+    """A plain Kneser-Ney model: the log-likelihood difference of a word, from the definition."""
+    counts = [[w + "\n" for t, y in texts for w in toxicity.words_of(t) if y == side] for side in (1, 0)]
+    beginnings = {w[:i] for words in counts for w in words for i in range(1, len(w) + 1)}
+
+    def longer(string):
+        """Different strings one character longer that end in this one; for the longest, different beginnings."""
+        if len(string) == context + 1 or string[0] == "\t":
+            return {b for b in beginnings if ("\t" + b)[-len(string) :] == string and (len(string) == context + 1 or len(b) + 1 == len(string))}
+        return {("\t" + b)[-len(string) - 1 :] for b in beginnings if ("\t" + b).endswith(string)}
+
+    letters = {b[-1] for b in beginnings}
+
+    def shared(before, x):
+        p = 1 / (len(letters) + 1)
+        for k in range(min(len(before), context) + 1):
+            c = before[len(before) - k :]
+            n = {y: len(longer(c + y)) for y in letters}
+            if total := sum(n.values()):
+                p = (max(n.get(x, 0) - discount, 0) + discount * sum(v > 0 for v in n.values()) * p) / total
+        return p
+
+    def likelihood(words, start):
+        before = [w for w in words if w.startswith(start[:-1])]
+        if not before:
+            return shared("\t" + start[:-1], start[-1])
+        kinds = {w[: len(start)] for w in before if len(w) >= len(start)}
+        n = sum(w.startswith(start) for w in before)
+        return (max(n - discount, 0) + discount * len(kinds) * shared("\t" + start[:-1], start[-1])) / len(before)
+
+    def difference(word):
+        word, total = word + "\n", 0.0
+        for i in range(1, len(word) + 1):
+            if word[:i] not in beginnings:
+                break
+            total += math.log(likelihood(counts[0], word[:i]) / likelihood(counts[1], word[:i]))
+        return total
+
+    return difference
+
+
+def test_likelihoods_match_the_definition(spark):
+    texts = [("zork zorkan lomi lo", 1), ("lomi lo mila mi la zo", 0), ("lo lo lomina", 0), ("zorkan mi", 1), (None, 0)]
+    docs = spark.createDataFrame(texts, "text string, label int").selectExpr("*", "label = 0 AS held")
+    model = toxicity.learn(toxicity.count_beginnings(docs).checkpoint(), least=1, discount=0.75)
+    difference = spelling(texts)
+    for word in ["zork", "zorkan", "lo", "lomi", "mila", "zo", "zorkmi", "xy", "l", "lominax"]:
+        assert model.word(word) == pytest.approx(difference(word)), word
+    assert model.word("zork") > 0 > model.word("mila")
+
+
+def test_endless_words_and_copies(spark):
+    rows = [("x" * 100_000, i % 2) for i in range(30)] + [("y" * 39 + "z", 1)] * 30
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert max(map(len, model.evidence)) <= toxicity.LONGEST + 1 and model.text("y" * 40) > 0

@@ -142,19 +142,23 @@ def weighted_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of every document, learned from the four fifths that aren't held out."""
+    """The language of every document, learned from the four fifths that aren't held out; rows without an id are learned from."""
     docs = read_table(spark, sf_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     network = language.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), network).alias("f"))
     return found.select("doc_id", "held_out", F.col("f.lang").alias("lang_pred"), F.col("f.score").alias("score"))
 
 
 def toxic_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How likely every document is toxic, learned from labelled documents that aren't held out."""
+    """How likely every document is toxic, learned from labelled documents that aren't held out.
+
+    Documents without an id have no label and are scored like others.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = toxicity.fit(docs.where(~held_out).join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").hint("merge")  # the same plan at every size
+    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -1,18 +1,19 @@
-"""Toxicity by two language models: one of toxic and one of ordinary texts.
-
-Both are Kneser-Ney models of how words are spelt: the next character given the word so
-far. A model's counts are discounted, and what the discount frees goes to shared counts of
-both classes, in proportion to the number of different continuations. So an expression
-that one class never had is unlikely there, but new and rare words say nothing, and forms
-of a known expression are recognised by its stem. A text's evidence is the difference of
-its two log-likelihoods for each word.
+"""Toxicity by two Kneser-Ney language models: one of toxic and one of ordinary texts.
+
+The models spell words: they give the next character from the word so far. A class takes a
+discount from what it has counted after a beginning, and what the discount frees goes to
+backoff probabilities that both classes share. Those are Kneser-Ney's: a character counts
+after the last few as often as there are different beginnings in which it follows them, not
+as often as it occurs. So an expression that only toxic texts have is unlikely in ordinary
+ones, forms of it are recognised by their stem, and what neither class knows says nothing.
+A text's evidence is the difference of its two log-likelihoods, normalised by its length.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = re.compile(r"[^\W_]+")
-END = "\n"  # ends a word; no word holds it
+from vela.session import fresh_dir
+
+LONGEST = 40  # characters; what is longer counts as several words
+WORDS = re.compile(rf"[^\W_]{{1,{LONGEST}}}")
+END, START = "\n", "\t"  # no word holds them
+CONTEXT = 3  # characters that shared probabilities look back
+SHORT = 50  # words without evidence that every text has besides its own, so that short ones need more
 CACHED_WORDS = 300_000
 
 
@@ -35,7 +41,6 @@ class Toxicity:
     """Evidence by beginning of a word, and the curve from a text's evidence to its score."""
 
     evidence: dict[str, float]
-    longest: int
     slope: float = 0.0
     base: float = 0.0
 
@@ -44,7 +49,7 @@ class Toxicity:
 
     def word(self, word: str) -> float:
         if (found := self.known.get(word)) is None:
-            start = (word + END)[: self.longest]
+            start = word + END
             while start and start not in self.evidence:
                 start = start[:-1]
             found = self.evidence.get(start, 0.0)
@@ -54,48 +59,92 @@ class Toxicity:
         return found
 
     def text(self, text: str | None) -> float:
-        """Difference of the log-likelihoods for each word; 0 without words."""
+        """Difference of the log-likelihoods by length; 0 without words."""
         words = words_of(text)
-        return math.fsum(map(self.word, words)) / len(words) if words else 0.0
+        return math.fsum(map(self.word, words)) / (len(words) + SHORT)
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.base + self.slope * evidence))))
 
 
-def count_beginnings(docs: DataFrame, text: str, label: str, longest: int) -> DataFrame:
-    """How often words of toxic and of ordinary texts begin with each string: ``start, toxic, ordinary``."""
+class Backoff:
+    """Kneser-Ney probabilities of a character after the last few, from numbers of different beginnings."""
+
+    def __init__(self, beginnings: dict[str, int], discount: float):
+        """``beginnings``: in how many a string's last character follows the others, for the longest strings."""
+        self.discount, self.known = discount, {}
+        self.counts = [Counter() for _ in range(CONTEXT + 1)]
+        for string, n in beginnings.items():
+            self.counts[len(string) - 1][string] += n
+        for k in range(CONTEXT, 0, -1):  # a shorter string counts by the different longer ones that end in it
+            for string in list(self.counts[k]):
+                self.counts[k - 1][string[1:]] += 1
+        self.totals, self.kinds = [Counter() for _ in self.counts], [Counter() for _ in self.counts]
+        for counts, totals, kinds in zip(self.counts, self.totals, self.kinds):
+            for string, n in counts.items():
+                totals[string[:-1]] += n
+                kinds[string[:-1]] += 1
+
+    def __call__(self, before: str, character: str) -> float:
+        """``before`` is the word so far, with its start."""
+        before = before[-CONTEXT:]
+        if (p := self.known.get(before + character)) is None:
+            p = 1 / (len(self.counts[0]) + 1)
+            for k in range(len(before) + 1):
+                context = before[len(before) - k :]
+                if total := self.totals[k][context]:
+                    p = (max(self.counts[k][context + character] - self.discount, 0) + self.discount * self.kinds[k][context] * p) / total
+            self.known[before + character] = p
+        return p
+
+
+def evidence_of(rows: list[tuple[str, int, int, int, int]], backoff: Backoff, discount: float) -> dict[str, float]:
+    """Log-likelihood differences of beginnings, from their counts and numbers of continuations (toxic, ordinary)."""
+    found = {start: (counts, kinds) for start, *counts, toxic, ordinary in rows for kinds in [(toxic, ordinary)]}
+    total = {"": 0.0} if "" in found else {}
+    for start in sorted(found, key=len):
+        if start and start[:-1] in total:
+            (own, _), (before, kinds) = found[start], found[start[:-1]]
+            shared = backoff(START + start[:-1], start[-1])
+            toxic, ordinary = ((max(n - discount, 0) + discount * k * shared) / b if b else shared for n, b, k in zip(own, before, kinds))
+            total[start] = total[start[:-1]] + math.log(toxic / ordinary)
+    return total
+
+
+def count_beginnings(docs: DataFrame) -> DataFrame:
+    """How often words begin with each string, in toxic and ordinary texts: of all, and of those held back.
+
+    ``docs``: text, label, held. Columns: start, toxic, ordinary, held_toxic, held_ordinary.
+    """
+    names = ["toxic", "ordinary", "held_toxic", "held_ordinary"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter(), Counter()
-            for t, y in zip(*(c.to_pylist() for c in batch.columns)):
-                counts[y].update(words_of(t))
-            words = list(counts[0].keys() | counts[1].keys())
-            yield pa.RecordBatch.from_pydict({"word": words, "toxic": [counts[1][w] for w in words], "ordinary": [counts[0][w] for w in words]})
-
-    words = docs.select(F.col(text), F.col(label).cast("int")).mapInArrow(run, "word string, toxic long, ordinary long")
-    words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+            counts = defaultdict(Counter)
+            for text, label, held in zip(*(c.to_pylist() for c in batch.columns)):
+                counts[label, held].update(words_of(text))
+            words = list(set().union(*counts.values()))
+            held = [[counts[label, True][w] for w in words] for label in (1, 0)]
+            rest = [[counts[label, False][w] + h for w, h in zip(words, some)] for label, some in zip((1, 0), held)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(pa.array(c, pa.int64()) for c in (*rest, *held))], ["word", *names])
+
+    sums = [F.sum(n).alias(n) for n in names]
+    words = docs.select("text", "label", "held").mapInArrow(run, "word string, " + ", ".join(f"{n} long" for n in names)).groupBy("word").agg(*sums)
     spelt = F.concat("word", F.lit(END))
-    size = F.sequence(F.lit(0), F.least(F.char_length(spelt), F.lit(longest)))
-    starts = words.select(F.explode(F.transform(size, lambda n: F.substring(spelt, F.lit(1), n))).alias("start"), "toxic", "ordinary")
-    return starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-
+    starts = F.transform(F.sequence(F.lit(0), F.char_length(spelt)), lambda n: F.substring(spelt, F.lit(1), n))
+    return words.select(F.explode(starts).alias("start"), *names).groupBy("start").agg(*sums)
 
-def evidence_of(rows: list[tuple[str, int, int, int, int]], discount: float, margin: float) -> dict[str, float]:
-    """Log-likelihood differences of beginnings, from counts and numbers of continuations (toxic, ordinary).
 
-    Expressions that the classes use about equally, within ``margin``, count as equal: there
-    are so many of them that their chance differences would outweigh the telling ones.
-    """
-    counts = {start: (n, kinds) for start, *n, toxic, ordinary in rows for kinds in [(toxic, ordinary)]}
-    total = {"": 0.0}
-    for start in sorted(counts, key=len):
-        if start and start[:-1] in total:
-            (own, _), (before, kinds) = counts[start], counts[start[:-1]]
-            shared = sum(own) / sum(before)
-            toxic, ordinary = ((max(n - discount, 0) + discount * k * shared) / b if b else shared for n, b, k in zip(own, before, kinds))
-            total[start] = total[start[:-1]] + math.log(toxic / ordinary)
-    return {start: x if abs(x) > margin else 0.0 for start, x in total.items()}
+def learn(starts: DataFrame, least: int, discount: float) -> Toxicity:
+    """The two models' difference, from ``start, toxic, ordinary``; rarer beginnings than ``least`` back off to shorter ones."""
+    starts = starts.where("toxic + ordinary > 0")
+    longer = starts.where("start != ''")
+    before = F.expr("left(start, char_length(start) - 1)")
+    kinds = longer.groupBy(before.alias("start")).agg(F.count_if(F.col("toxic") > 0).alias("kt"), F.count_if(F.col("ordinary") > 0).alias("ko"))
+    last = F.concat(F.right(F.concat(F.lit(START), before), F.lit(CONTEXT)), F.right("start", F.lit(1)))
+    backoff = Backoff(dict(map(tuple, longer.groupBy(last.alias("last")).count().collect())), discount)
+    rows = starts.where(F.col("toxic") + F.col("ordinary") >= least).join(kinds, "start", "left").na.fill(0, ["kt", "ko"])
+    return Toxicity(evidence_of([tuple(r) for r in rows.select("start", "toxic", "ordinary", "kt", "ko").collect()], backoff, discount))
 
 
 def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -109,48 +158,36 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def fit(
-    docs: DataFrame,
-    text: str = "text",
-    label: str = "toxic",
-    longest: int = 12,
-    discount: float = 0.75,
-    margin: float = 1.5,
-    least_count: int = 5,
-    least_share: float = 1e-5,
-    curve_rows: int = 20_000,
-) -> Toxicity:
+def fit(docs: DataFrame, text: str = "text", label: str = "toxic", least: int = 20, discount: float = 0.75, curve_rows: int = 20_000) -> Toxicity:
     """Learn from texts labelled 1 (toxic) or 0; rows with other labels are left out.
 
-    The counts cover every word of every labelled text. Beginnings need ``least_count`` and
-    ``least_share`` of all words, so the model holds ``longest / least_share`` of them at
-    most. The curve is fitted on up to ``curve_rows`` rows of a fourth of the texts, with a
-    model of the others: texts that a model has counted look clearer to it than new ones.
-    With only one label, or no rows, every text gets that label's share as its score.
+    Every word of every labelled text is counted. A beginning needs ``least`` uses, whatever
+    the number of texts, to have a probability of its own, so the model grows with the
+    vocabulary; it is held by the driver and by every worker. The curve is fitted on about
+    ``curve_rows`` rows of a fourth of the texts, with a model of the others: texts that a
+    model has counted look clearer to it than new ones. With only one label, or no rows,
+    every text gets that label's share as its score.
     """
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "labelled-texts")
     docs = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 3
-
-    def learn(starts: DataFrame) -> Toxicity:
-        kinds = starts.where("start != ''").groupBy(F.expr("left(start, char_length(start) - 1)").alias("start"))
-        kinds = kinds.agg(F.count_if(F.col("toxic") > 0).alias("kt"), F.count_if(F.col("ordinary") > 0).alias("ko"))
-        top = starts.where("start = ''").select(F.col("toxic") + F.col("ordinary")).first()
-        least = max(least_count, least_share * (top[0] if top else 0))
-        rows = starts.where(F.col("toxic") + F.col("ordinary") >= least).join(kinds, "start", "left").na.fill(0, ["kt", "ko"])
-        return Toxicity(evidence_of([tuple(r) for r in rows.select("start", "toxic", "ordinary", "kt", "ko").collect()], discount, margin), longest)
-
-    most = count_beginnings(docs.where(~held_back), "text", "label", longest).checkpoint()
-    curve = docs.where(held_back).select("label", F.xxhash64("text", F.lit(1)).alias("h"), evidence(F.col("text"), learn(most)).alias("x"))
-    points = curve.orderBy("h", "label").limit(curve_rows).select("x", "label").toPandas()
-    rest = count_beginnings(docs.where(held_back), "text", "label", longest)
-    model = learn(most.union(rest).groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).checkpoint())
+    docs.withColumn("held", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(4)) == 3).write.parquet(path)
+    docs = spark.read.parquet(path)  # read for the counts and for the curve, but joined and shuffled once
+
+    starts = count_beginnings(docs).checkpoint()
+    others = learn(starts.select("start", (F.col("toxic") - F.col("held_toxic")).alias("toxic"), (F.col("ordinary") - F.col("held_ordinary")).alias("ordinary")), least, discount)
+    held = docs.where("held")
+    share = curve_rows / max(held.count(), 1)
+    chosen = held.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+    points = chosen.select(evidence(F.col("text"), others).alias("x"), "label").toPandas()
+    model = learn(starts, least, discount)
     if len(points):
         model.slope, model.base = fit_curve(points.x.to_numpy(), points.label.to_numpy())
     return model
 
 
 def evidence(text: Column, model: Toxicity) -> Column:
-    """Each text's difference of log-likelihoods a word; 0 for null and word-less texts."""
+    """Each text's difference of log-likelihoods by length; 0 for null and word-less texts."""
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
