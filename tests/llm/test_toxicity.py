@@ -90,6 +90,6 @@ def test_likelihoods_match_the_definition(spark):
 
 
 def test_endless_words_and_copies(spark):
-    rows = [("x" * 100_000, i % 2) for i in range(30)] + [("y" * 39 + "z", 1)] * 30
+    rows = [("x" * 100_000, i % 2) for i in range(60)] + [("y" * 39 + "z", 1)] * 60
     model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
     assert max(map(len, model.evidence)) <= toxicity.LONGEST + 1 and model.text("y" * 40) > 0

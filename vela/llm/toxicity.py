@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ WORDS = re.compile(rf"[^\W_]{{1,{LONGEST}}}")
 END, START = "\n", "\t"  # no word holds them
 CONTEXT = 3  # characters that shared probabilities look back
 SHORT = 50  # words without evidence that every text has besides its own, so that short ones need more
+HELD = 10  # one text in so many is held back to fit the curve
 CACHED_WORDS = 300_000
 
 
@@ -98,16 +100,25 @@ class Backoff:
         return p
 
 
-def evidence_of(rows: list[tuple[str, int, int, int, int]], backoff: Backoff, discount: float) -> dict[str, float]:
-    """Log-likelihood differences of beginnings, from their counts and numbers of continuations (toxic, ordinary)."""
-    found = {start: (counts, kinds) for start, *counts, toxic, ordinary in rows for kinds in [(toxic, ordinary)]}
-    total = {"": 0.0} if "" in found else {}
-    for start in sorted(found, key=len):
-        if start and start[:-1] in total:
-            (own, _), (before, kinds) = found[start], found[start[:-1]]
+def evidence_of(rows: pa.Table, backoff: Backoff, discount: float) -> dict[str, float]:
+    """Log-likelihood differences of beginnings.
+
+    ``rows``, shorter beginnings first: start, its uses in toxic and in ordinary texts, and in
+    how many ways it goes on there.
+    """
+    place: dict[str, int] = {}
+    total: dict[str, float] = {}
+    (toxic, ordinary), kinds = ([rows.column(c).to_numpy() for c in some] for some in (("toxic", "ordinary"), ("kt", "ko")))
+    for i, start in enumerate(rows.column("start")):
+        start = start.as_py()
+        if not start:
+            place[start], total[start] = i, 0.0
+        elif (before := place.get(start[:-1])) is not None:
             shared = backoff(START + start[:-1], start[-1])
-            toxic, ordinary = ((max(n - discount, 0) + discount * k * shared) / b if b else shared for n, b, k in zip(own, before, kinds))
-            total[start] = total[start[:-1]] + math.log(toxic / ordinary)
+            p, q = (
+                (max(n[i] - discount, 0) + discount * k[before] * shared) / n[before] if n[before] else shared for n, k in zip((toxic, ordinary), kinds)
+            )
+            place[start], total[start] = i, total[start[:-1]] + math.log(p / q)
     return total
 
 
@@ -135,16 +146,19 @@ def count_beginnings(docs: DataFrame) -> DataFrame:
     return words.select(F.explode(starts).alias("start"), *names).groupBy("start").agg(*sums)
 
 
-def learn(starts: DataFrame, least: int, discount: float) -> Toxicity:
+def learn(starts: DataFrame, least: float, discount: float) -> Toxicity:
     """The two models' difference, from ``start, toxic, ordinary``; rarer beginnings than ``least`` back off to shorter ones."""
     starts = starts.where("toxic + ordinary > 0")
     longer = starts.where("start != ''")
     before = F.expr("left(start, char_length(start) - 1)")
     kinds = longer.groupBy(before.alias("start")).agg(F.count_if(F.col("toxic") > 0).alias("kt"), F.count_if(F.col("ordinary") > 0).alias("ko"))
     last = F.concat(F.right(F.concat(F.lit(START), before), F.lit(CONTEXT)), F.right("start", F.lit(1)))
-    backoff = Backoff(dict(map(tuple, longer.groupBy(last.alias("last")).count().collect())), discount)
+    strings = longer.groupBy(last.alias("last")).count().toArrow()
+    backoff = Backoff(dict(zip(*(strings.column(c).to_pylist() for c in ("last", "count")))), discount)
     rows = starts.where(F.col("toxic") + F.col("ordinary") >= least).join(kinds, "start", "left").na.fill(0, ["kt", "ko"])
-    return Toxicity(evidence_of([tuple(r) for r in rows.select("start", "toxic", "ordinary", "kt", "ko").collect()], backoff, discount))
+    rows = rows.select("start", "toxic", "ordinary", "kt", "ko").toArrow()
+    order = pc.sort_indices(pc.utf8_length(rows.column("start")))
+    return Toxicity(evidence_of(rows.take(order), backoff, discount))
 
 
 def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -158,28 +172,30 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "toxic", least: int = 20, discount: float = 0.75, curve_rows: int = 20_000) -> Toxicity:
+def fit(docs: DataFrame, text: str = "text", label: str = "toxic", least: int = 50, discount: float = 0.75, curve_rows: int = 20_000) -> Toxicity:
     """Learn from texts labelled 1 (toxic) or 0; rows with other labels are left out.
 
     Every word of every labelled text is counted. A beginning needs ``least`` uses, whatever
     the number of texts, to have a probability of its own, so the model grows with the
     vocabulary; it is held by the driver and by every worker. The curve is fitted on about
-    ``curve_rows`` rows of a fourth of the texts, with a model of the others: texts that a
-    model has counted look clearer to it than new ones. With only one label, or no rows,
-    every text gets that label's share as its score.
+    ``curve_rows`` rows of a tenth of the texts, with a model of the others: texts that a
+    model has counted look clearer to it than new ones. That model needs a tenth fewer uses,
+    so that it knows about as much. With only one label, or no rows, every text gets
+    that label's share as its score.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "labelled-texts")
     docs = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    docs.withColumn("held", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(4)) == 3).write.parquet(path)
+    docs.withColumn("held", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(HELD)) == 0).write.parquet(path)
     docs = spark.read.parquet(path)  # read for the counts and for the curve, but joined and shuffled once
 
     starts = count_beginnings(docs).checkpoint()
-    others = learn(starts.select("start", (F.col("toxic") - F.col("held_toxic")).alias("toxic"), (F.col("ordinary") - F.col("held_ordinary")).alias("ordinary")), least, discount)
+    others = learn(starts.select("start", (F.col("toxic") - F.col("held_toxic")).alias("toxic"), (F.col("ordinary") - F.col("held_ordinary")).alias("ordinary")), least * (1 - 1 / HELD), discount)
     held = docs.where("held")
     share = curve_rows / max(held.count(), 1)
     chosen = held.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
     points = chosen.select(evidence(F.col("text"), others).alias("x"), "label").toPandas()
+    del others  # before the driver holds the next one
     model = learn(starts, least, discount)
     if len(points):
         model.slope, model.base = fit_curve(points.x.to_numpy(), points.label.to_numpy())
