@@ -1,53 +1,79 @@
-"""Vectorised scoring of sparse rows against a per-data-set parameter block.
+"""Sparse rows against fitted models, one Arrow batch at a time.
 
-Used inside ``mapInPandas`` tasks: Spark partitions the rows and ships each data
-set's block (centres, class parameters or cluster sums; bounded by k or classes times
-the catalogue width) to the executors as a broadcast variable. Each Arrow batch is
-turned into one matrix product per data set instead of per-row loops.
+Spark partitions the rows. A model (centres, class parameters, mixture components) is as
+large as the fit that produced it on the driver, whatever the number of rows, and travels
+with the task. Each batch becomes a few NumPy products; no Python code runs for each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Largest gathered (entries x block rows) product per step, in doubles.
+# Largest gathered (entries x columns) product per step, in doubles.
 _MAX_CELLS = 4_000_000
 
 
-def sparse_products(indices: pd.Series, vals: pd.Series, mt: np.ndarray) -> np.ndarray:
-    """(n_rows x k) matrix of row . column for sparse rows against ``mt`` (d x k).
+class SparseRows:
+    """Sparse vectors as flat entries: the row, index and value of each."""
 
-    Rows are given as parallel arrays of 0-based indices and values. Empty rows give
-    zeros.
-    """
-    n = len(indices)
-    k = mt.shape[1]
-    out = np.zeros((n, k))
-    lens = np.fromiter((len(x) for x in indices), dtype=np.int64, count=n)
-    if n == 0 or lens.sum() == 0:
+    def __init__(self, indices: pa.Array, vals: pa.Array):
+        """``indices`` (from 0) and ``vals`` are parallel lists."""
+        self.n = len(indices)
+        lengths = pc.fill_null(pc.list_value_length(indices), 0).to_numpy(zero_copy_only=False)
+        self.row = np.repeat(np.arange(self.n), lengths)
+        self.index = indices.flatten().to_numpy(zero_copy_only=False)
+        self.value = vals.flatten().to_numpy(zero_copy_only=False)
+
+    def times(self, columns: np.ndarray) -> np.ndarray:
+        """The rows' products with every column of a (width x columns) matrix."""
+        out = np.zeros((self.n, columns.shape[1]))
+        step = max(1, _MAX_CELLS // max(1, columns.shape[1]))
+        for lo in range(0, len(self.row), step):
+            rows = self.row[lo : lo + step]
+            part = columns[self.index[lo : lo + step]] * self.value[lo : lo + step, None]
+            heads = np.flatnonzero(np.diff(rows, prepend=-1))
+            out[rows[heads]] += np.add.reduceat(part, heads, axis=0)
         return out
-    step = max(1, _MAX_CELLS // max(1, k))
-    starts = np.concatenate([[0], np.cumsum(lens)])
-    cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in indices]) if n else np.zeros(0, np.int64)
-    vs = np.concatenate([np.asarray(x, dtype=np.float64) for x in vals]) if n else np.zeros(0)
-    row_of = np.repeat(np.arange(n), lens)
-    for lo in range(0, len(cols), step):
-        hi = min(len(cols), lo + step)
-        part = mt[cols[lo:hi]] * vs[lo:hi, None]
-        _accumulate(out, row_of[lo:hi], part)
-    return out
-
-
-def _accumulate(out: np.ndarray, rows: np.ndarray, part: np.ndarray) -> None:
-    """out[rows[j]] += part[j], with rows ascending (entries are grouped by row)."""
-    if len(rows) == 0:
-        return
-    bounds = np.flatnonzero(np.diff(rows)) + 1
-    heads = np.concatenate([[0], bounds])
-    sums = np.add.reduceat(part, heads, axis=0)
-    out[rows[heads]] += sums
-
-
-def squared_norms(vals: pd.Series) -> np.ndarray:
-    return np.fromiter((float(np.dot(v, v)) if len(v) else 0.0 for v in vals), dtype=np.float64, count=len(vals))
+
+    def sums(self, of_entries: np.ndarray) -> np.ndarray:
+        """Sum of one number an entry, for each row."""
+        return np.bincount(self.row, weights=of_entries, minlength=self.n)
+
+    def dense(self, width: int) -> np.ndarray:
+        out = np.zeros((self.n, width))
+        out[self.row, self.index] = self.value
+        return out
+
+
+def lists(rows: np.ndarray) -> pa.Array:
+    """A matrix as a column of lists, one for each row."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def score(rows: DataFrame, keep: list[str], models: dict[int, Any], fields: str, by: Callable[[Any, SparseRows, pa.RecordBatch], list[np.ndarray]]) -> DataFrame:
+    """Columns ``keep`` of every row whose data set has a model, and the ``fields`` that ``by`` finds with it.
+
+    ``rows`` hold dataset_id, indices and vals. ``by`` gets the model, the sparse rows and all
+    their columns, and returns an array for each of the fields.
+    """
+    columns = list(dict.fromkeys([*keep, "dataset_id", "indices", "vals"]))
+    known = rows.where(F.col("dataset_id").isin(list(models))).select(*columns)
+    schema = StructType([known.schema[c] for c in keep] + StructType.fromDDL(fields).fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("dataset_id").to_numpy()
+            for i in np.unique(ids):
+                part = batch.filter(pa.array(ids == i))
+                found = by(models[int(i)], SparseRows(part.column("indices"), part.column("vals")), part)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *map(pa.array, found)], schema.names)
+
+    return known.mapInArrow(run, schema)

@@ -9,7 +9,6 @@ that they stay inside whole-stage code generation.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,17 +51,10 @@ def squared_norm(vals: str = "vals") -> Column:
     return F.expr(f"aggregate({vals}, 0D, (acc, v) -> acc + v * v)")
 
 
-def with_features(df: DataFrame, size: int, out: str = "features") -> DataFrame:
-    """Append an MLlib vector column built from ascending ``indices``/``vals``.
-
-    The vector is stored sparse when that is smaller (VectorAssembler compresses), so
-    wide term-count data stays compact while narrow real-valued data stays dense.
-    """
-    dense = "__dense_vec"
-    v = df.withColumn(dense, array_to_vector(dense_array(size=str(int(size)))))
-    v = VectorSizeHint(inputCol=dense, size=size, handleInvalid="error").transform(v)
-    v = VectorAssembler(inputCols=[dense], outputCol=out).transform(v)
-    return v.drop(dense)
+def compact(df: DataFrame, size: int, column: str = "features") -> DataFrame:
+    """MLlib vectors of this width, dense where that takes less memory, sparse elsewhere."""
+    sized = VectorSizeHint(inputCol=column, size=size, handleInvalid="error").transform(df).withColumnRenamed(column, "__stored")
+    return VectorAssembler(inputCols=["__stored"], outputCol=column).transform(sized).drop("__stored")
 
 
 def stored_vector(size: str | int, indices: str = "indices", vals: str = "vals") -> Column:

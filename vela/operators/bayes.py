@@ -9,10 +9,8 @@ at once (partial sums per partition, then a shuffle of the small
 
 Scoring adds ``log_prior_c + sum(value * log_theta_cj)`` over a row's non-zero
 entries. The per-data-set parameter block (classes x features, bounded by the
-catalogue's n_classes * n_features) is broadcast and rows are scored batch by batch
-with a sparse-dense matrix product, with no shuffle; when the block would be too
-large to broadcast, scoring falls back to a join on (data set, feature) and a
-grouped sum.
+catalogue's n_classes * n_features) travels with the tasks, and rows are scored batch by
+batch with a sparse-dense matrix product, with no shuffle.
 Predictions are class indices of the data set's dictionary, so a class missing from
 train never shifts the others.
 """
@@ -20,18 +18,14 @@ train never shifts the others.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from vela.functions.blocks import sparse_products
+from vela.functions import blocks
 
 SMOOTHING = 1.0
-# Largest parameter block (bytes of doubles, all data sets together) scored by broadcast.
-BROADCAST_MODEL_BYTES = 256 * 1024 * 1024
 
 
 def reject_negative(train: DataFrame) -> DataFrame:
@@ -105,103 +99,23 @@ def predictions(model, classes: list[int], rows: DataFrame, keep: list[str]) ->
     return scored.select(*keep, index.alias("prediction"), vector_to_array("probability")[place].alias("confidence"), vector_to_array("rawPrediction").alias("scores"))
 
 
-def _finish(scored: DataFrame, keep: list[str]) -> DataFrame:
-    return scored.select(
-        *keep,
-        F.expr("classes[array_position(scores, array_max(scores)) - 1]").cast("int").alias("prediction"),
-        F.expr("1D / aggregate(scores, 0D, (acc, s) -> acc + exp(s - array_max(scores)))").alias("probability"),
-    )
-
-
-def predict(rows: DataFrame, model: DataFrame, keep: list[str], model_bytes: int | None = None) -> DataFrame:
-    """Score rows (dataset_id, indices, vals, ...) with the model table.
-
-    Returns ``keep`` columns plus prediction (highest posterior, ties to the lowest
-    class index) and probability (its softmax share). The parameter block of each
-    data set (classes x features, ``model_bytes`` in total) is broadcast and every
-    Arrow batch is scored with one sparse-dense product per data set; beyond the
-    broadcast limit the parameters are joined to the row entries instead.
-    """
-    if model_bytes is None:
-        model_bytes = 8 * model.count()
-    if model_bytes > BROADCAST_MODEL_BYTES:
-        return _predict_by_join(rows, model, keep)
-    spark = rows.sparkSession
-    per: dict[int, dict] = {}
-    for r in model.select("dataset_id", "label_index", "feature_index", "log_prior", "log_theta").collect():
-        cls = per.setdefault(int(r.dataset_id), {}).setdefault(int(r.label_index), [r.log_prior, {}])
-        cls[1][int(r.feature_index)] = float(r.log_theta)
-    blocks = {}
-    for ds, classes in per.items():
-        ids = np.asarray(sorted(classes), dtype=np.int32)
-        width = 1 + max(max(f) for _, f in classes.values())
-        theta = np.zeros((len(ids), width))
-        for j, c in enumerate(ids):
-            for i, v in classes[c][1].items():
-                theta[j, i] = v
-        blocks[ds] = (ids, np.asarray([classes[c][0] for c in ids], dtype=np.float64), theta)
-    bc = spark.sparkContext.broadcast(blocks)
-    cols = list(dict.fromkeys([*keep, "dataset_id", "indices", "vals"]))
-    src = rows.select(*cols)
-    schema = StructType(
-        [src.schema[c] for c in keep]
-        + [StructField("prediction", IntegerType()), StructField("probability", DoubleType())]
-    )
+def predict(rows: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
+    """Score rows (dataset_id, indices, vals, ...) of any data sets with the model table.
 
-    def score(batches):
-        blocks_ = bc.value
-        for pdf in batches:
-            parts = []
-            for ds, g in pdf.groupby("dataset_id", sort=False):
-                if int(ds) not in blocks_:
-                    continue
-                ids, priors, theta = blocks_[int(ds)]
-                s = sparse_products(g["indices"], g["vals"], theta.T) + priors[None, :]
-                best = np.argmax(s, axis=1)
-                top = s[np.arange(len(g)), best]
-                out = g[keep].copy()
-                out["prediction"] = ids[best]
-                out["probability"] = 1.0 / np.exp(s - top[:, None]).sum(axis=1)
-                parts.append(out)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    return src.mapInPandas(score, schema)
-
-
-def _predict_by_join(rows: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
-    """Scoring without a broadcast: join entries to parameters on (data set, feature).
-
-    Every feature of a present class has a parameter, so a row with at least one
-    entry meets every class in the join; a row without entries is scored by the
-    priors alone.
+    Returns ``keep`` columns plus prediction (highest posterior, ties to the lowest class
+    index) and probability (its softmax share); rows of data sets without a model are left out.
+    The parameters come to the driver: classes x features of each data set.
     """
-    keyed = rows.select(*dict.fromkeys([*keep, "dataset_id", "indices", "vals"]))
-    entries = keyed.select(
-        "example_id", "dataset_id", F.explode(F.arrays_zip("indices", "vals")).alias("e")
-    ).select("example_id", "dataset_id", F.col("e.indices").alias("feature_index"), F.col("e.vals").alias("v"))
-    params = model.select("dataset_id", "feature_index", "label_index", "log_theta")
-    priors = model.select("dataset_id", "label_index", "log_prior").dropDuplicates(["dataset_id", "label_index"])
-    dots = (
-        entries.join(params, ["dataset_id", "feature_index"])
-        .groupBy("example_id", "dataset_id", "label_index")
-        .agg(F.sum(F.col("v") * F.col("log_theta")).alias("dot"))
-        .join(priors, ["dataset_id", "label_index"])
-    )
-    per_row = dots.groupBy("example_id").agg(
-        F.expr("array_sort(collect_list(struct(label_index, log_prior + dot AS s)))").alias("cs")
-    ).select(
-        "example_id",
-        F.expr("transform(cs, c -> c.label_index)").alias("classes"),
-        F.expr("transform(cs, c -> c.s)").alias("scores"),
-    )
-    prior_only = priors.groupBy("dataset_id").agg(
-        F.expr("array_sort(collect_list(struct(label_index, log_prior AS s)))").alias("cs")
-    ).select(
-        "dataset_id",
-        F.expr("transform(cs, c -> c.label_index)").alias("classes"),
-        F.expr("transform(cs, c -> c.s)").alias("scores"),
-    )
-    nonempty = keyed.where(F.size("indices") > 0).join(per_row, "example_id")
-    empty = keyed.where(F.size("indices") == 0).join(prior_only, "dataset_id")
-    return _finish(nonempty.unionByName(empty), keep)
+    table = model.toPandas().sort_values(["dataset_id", "label_index", "feature_index"])
+    models = {}
+    for i, of_one in table.groupby("dataset_id"):
+        classes, first = np.unique(of_one.label_index, return_index=True)
+        theta = of_one.log_theta.to_numpy().reshape(len(classes), -1)
+        models[int(i)] = classes.astype(np.int32), of_one.log_prior.to_numpy()[first], theta.T.copy()
+
+    def classify(model, sparse, _):
+        classes, priors, theta = model
+        scores = sparse.times(theta) + priors
+        return [classes[scores.argmax(axis=1)], 1.0 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)]
+
+    return blocks.score(rows, keep, models, "prediction int, probability double", classify)

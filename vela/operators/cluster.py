@@ -1,9 +1,7 @@
-"""k-means and Gaussian mixtures (MLlib fits) with SQL-side assignment and scoring.
+"""k-means and Gaussian mixtures (MLlib fits) with assignment and scoring of any rows.
 
 Fitting runs MLlib's distributed k-means|| / Lloyd iterations and EM. Assignment is a
-projection: each data set's centres (k x d doubles, bounded by the requested k and the
-catalogue width) are joined to its rows as one array block, and every row finds its
-nearest centre with higher-order functions over its sparse entries, so assignment
+projection: a data set's centres (k x d doubles) go to the tasks that read its rows, so it
 needs no shuffle and costs k * nnz per row.
 """
 
@@ -13,15 +11,11 @@ import math
 
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-from vela.functions.blocks import sparse_products, squared_norms
-from vela.functions.vectors import dense_array, squared_norm
-from vela.session import BROADCAST_BYTES, join_block
+from vela.functions import blocks
+from vela.functions.vectors import squared_norm
 
 KMEANS_K = 200
 KMEANS_MAX_ITER = 20
@@ -30,8 +24,6 @@ GMM_K = 200
 GMM_MAX_ITER = 10
 GMM_TOL = 1e-4
 SEED = 1
-# Posterior floor added to every weighted density, as MLlib's mixture model does (2^-52).
-GMM_EPSILON = 2.0**-52
 
 
 def fit_kmeans(train: DataFrame, k: int = KMEANS_K, seed: int = SEED, max_iter: int = KMEANS_MAX_ITER, tol: float = KMEANS_TOL):
@@ -58,226 +50,66 @@ def centre_rows(dataset_id: int, model) -> list[tuple]:
 CENTRE_SCHEMA = "dataset_id int, cluster int, centre array<double>, nn double"
 
 
-def centre_blocks(centres: DataFrame) -> DataFrame:
-    """One row per data set holding all its centres in cluster order."""
-    return centres.groupBy("dataset_id").agg(
-        F.expr("transform(array_sort(collect_list(struct(cluster, centre, nn))), c -> struct(c.centre AS c, c.nn AS nn))").alias(
-            "centres"
-        )
-    )
-
-
-def assign(rows: DataFrame, centres: DataFrame, est_bytes: int, keep: list[str]) -> DataFrame:
+def assign(rows: DataFrame, centres: DataFrame, keep: list[str]) -> DataFrame:
     """Nearest centre (ties to the lowest id) and its squared Euclidean distance.
 
-    ``rows``: dataset_id, indices, vals (ascending, non-zero) plus ``keep`` columns.
-    The centres (k x d per data set, bounded by ``est_bytes``) are broadcast and each
-    Arrow batch is scored with one sparse-dense product per data set; beyond the
-    broadcast limit the centres are joined to the rows instead.
+    ``rows``: dataset_id, indices, vals (ascending, non-zero) plus ``keep`` columns; those of
+    data sets without centres are left out. ``centres`` come to the driver, which held them
+    when they were fitted.
     """
-    if est_bytes > BROADCAST_BYTES:
-        return _assign_by_join(rows, centres, est_bytes, keep)
-    spark = rows.sparkSession
-    table: dict[int, tuple] = {}
-    for r in centres.select("dataset_id", "cluster", "centre").collect():
-        table.setdefault(int(r.dataset_id), []).append((int(r.cluster), r.centre))
-    blocks = {}
-    for ds, items in table.items():
-        items.sort()
-        c = np.asarray([v for _, v in items], dtype=np.float64)
-        blocks[ds] = (np.asarray([i for i, _ in items], dtype=np.int32), c, (c * c).sum(axis=1))
-    bc = spark.sparkContext.broadcast(blocks)
-    cols = list(dict.fromkeys([*keep, "dataset_id", "indices", "vals"]))
-    src = rows.select(*cols)
-    out_fields = [src.schema[c] for c in keep]
-    schema = StructType(out_fields + [StructField("cluster", IntegerType()), StructField("distance", DoubleType())])
-
-    def score(batches):
-        blocks_ = bc.value
-        for pdf in batches:
-            parts = []
-            for ds, g in pdf.groupby("dataset_id", sort=False):
-                if int(ds) not in blocks_:
-                    continue
-                ids, c, nn = blocks_[int(ds)]
-                idx, vals = g["indices"], g["vals"]
-                prod = sparse_products(idx, vals, c.T)
-                xx = squared_norms(vals)
-                d = xx[:, None] - 2.0 * prod + nn[None, :]
-                best = np.argmin(d, axis=1)
-                lens = np.fromiter((len(x) for x in idx), dtype=np.int64, count=len(g))
-                exact = nn[best].copy()
-                if lens.sum():
-                    row_of = np.repeat(np.arange(len(g)), lens)
-                    cols_ = np.concatenate([np.asarray(x, dtype=np.int64) for x in idx])
-                    vs = np.concatenate([np.asarray(x, dtype=np.float64) for x in vals])
-                    cv = c[best[row_of], cols_]
-                    exact += np.bincount(row_of, weights=(vs - cv) ** 2 - cv * cv, minlength=len(g))
-                out = g[keep].copy()
-                out["cluster"] = ids[best].astype(np.int32)
-                out["distance"] = np.maximum(exact, 0.0)
-                parts.append(out)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    return src.mapInPandas(score, schema)
-
-
-def _assign_by_join(rows: DataFrame, centres: DataFrame, est_bytes: int, keep: list[str]) -> DataFrame:
-    """Assignment for centre blocks too large to broadcast: a join and SQL expressions."""
-    scored = join_block(rows, centre_blocks(centres), "dataset_id", est_bytes).withColumn(
-        "__d",
-        F.expr(
-            "transform(centres, c -> c.nn - 2D * aggregate(arrays_zip(indices, vals), 0D, "
-            "(acc, e) -> acc + e.vals * c.c[e.indices]))"
-        ),
-    )
-    scored = scored.withColumn("cluster", F.expr("array_position(__d, array_min(__d)) - 1").cast("int"))
-    # Exact distance to the chosen centre: |c|^2 + sum over entries of (x - c)^2 - c^2.
-    dist = F.expr(
-        "greatest(0D, centres[cluster].nn + aggregate(arrays_zip(indices, vals), 0D, "
-        "(acc, e) -> acc + (e.vals - centres[cluster].c[e.indices]) * (e.vals - centres[cluster].c[e.indices]) "
-        "- centres[cluster].c[e.indices] * centres[cluster].c[e.indices]))"
-    )
-    return scored.select(*keep, "cluster", dist.alias("distance"))
+    models: dict[int, np.ndarray] = {}
+    table = centres.select("dataset_id", "cluster", "centre").toPandas().sort_values(["dataset_id", "cluster"])
+    for i, of_one in table.groupby("dataset_id"):
+        models[int(i)] = of_one.cluster.to_numpy(np.int32), np.stack(of_one.centre.to_list())
+
+    def nearest(model, sparse, _):
+        clusters, points = model
+        norms = np.square(points).sum(axis=1)
+        best = np.argmin(norms - 2.0 * sparse.times(points.T), axis=1)
+        # The difference to the chosen centre alone, which loses no digits to large norms.
+        there = points[best[sparse.row], sparse.index]
+        distance = norms[best] + sparse.sums(np.square(sparse.value - there) - np.square(there))
+        return [clusters[best], np.maximum(distance, 0.0)]
 
+    return blocks.score(rows, keep, models, "cluster int, distance double", nearest)
 
-def silhouette(rows: DataFrame, widths: DataFrame, est_bytes: int) -> DataFrame:
+
+def silhouette(rows: DataFrame, widths: DataFrame) -> DataFrame:
     """Mean silhouette per data set under squared Euclidean distance.
 
     ``rows``: dataset_id, cluster, indices, vals. ``widths``: dataset_id, n_features.
     Per cluster only the count, the coordinate sums and the summed squared norms are
     needed, because the mean squared distance from x to a cluster C is
-    |x|^2 - 2 x.S_C / N_C + Q_C / N_C. Those statistics (clusters x features, one
-    grouped aggregation) are the only thing shipped to the rows; no pair of rows is
-    ever formed. Columns: dataset_id, n, n_clusters, silhouette (null with fewer
-    than 2 clusters).
+    |x|^2 - 2 x.S_C / N_C + Q_C / N_C. Those sums (clusters x features, one grouped
+    aggregation) come to the driver and go to the tasks; no pair of rows is ever formed.
+    Columns: dataset_id, n, n_clusters, silhouette (null with fewer than 2 clusters).
     """
     entries = rows.select("dataset_id", "cluster", F.explode(F.arrays_zip("indices", "vals")).alias("e"))
-    sums = entries.groupBy("dataset_id", "cluster", F.col("e.indices").alias("i")).agg(F.sum("e.vals").alias("s"))
-    sizes = rows.groupBy("dataset_id", "cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(squared_norm("vals")).alias("q")
-    )
-    if est_bytes > BROADCAST_BYTES:
-        return _silhouette_by_join(rows, sums, sizes, widths, est_bytes)
-    spark = rows.sparkSession
-    width = {int(r.dataset_id): int(r.n_features) for r in widths.collect()}
-    stats: dict[int, dict] = {}
-    for r in sizes.collect():
-        stats.setdefault(int(r.dataset_id), {})[int(r.cluster)] = [int(r.n), float(r.q), {}]
-    for r in sums.collect():
-        stats[int(r.dataset_id)][int(r.cluster)][2][int(r.i)] = float(r.s)
-    blocks = {}
-    for ds, per in stats.items():
-        ids = np.asarray(sorted(per), dtype=np.int64)
-        n = np.asarray([per[c][0] for c in ids], dtype=np.float64)
-        q = np.asarray([per[c][1] for c in ids], dtype=np.float64)
-        sm = np.zeros((len(ids), width.get(ds, 0)))
-        for j, c in enumerate(ids):
-            for i, v in per[c][2].items():
-                sm[j, i] = v
-        blocks[ds] = (ids, n, q, sm)
-    bc = spark.sparkContext.broadcast(blocks)
-    schema = StructType([StructField("dataset_id", IntegerType()), StructField("score", DoubleType())])
-
-    def score(batches):
-        blocks_ = bc.value
-        for pdf in batches:
-            parts = []
-            for ds, g in pdf.groupby("dataset_id", sort=False):
-                ids, n, q, sm = blocks_[int(ds)]
-                prod = sparse_products(g["indices"], g["vals"], sm.T)
-                xx = squared_norms(g["vals"])
-                d = np.maximum(xx[:, None] - 2.0 * prod / n[None, :] + (q / n)[None, :], 0.0)
-                own = np.searchsorted(ids, g["cluster"].to_numpy(dtype=np.int64))
-                rows_ = np.arange(len(g))
-                n_own = n[own]
-                a = np.where(n_own > 1, d[rows_, own] * n_own / np.maximum(n_own - 1, 1), 0.0)
-                if len(ids) > 1:
-                    d_other = d.copy()
-                    d_other[rows_, own] = np.inf
-                    b = d_other.min(axis=1)
-                else:
-                    b = np.full(len(g), np.nan)
-                top = np.maximum(a, b)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    sc = np.where((n_own <= 1) | np.isnan(b) | (top == 0), 0.0, (b - a) / top)
-                parts.append(pd.DataFrame({"dataset_id": g["dataset_id"].to_numpy(dtype=np.int32), "score": sc}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    scored = rows.select("dataset_id", "cluster", "indices", "vals").mapInPandas(score, schema)
-    n_clusters = sizes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_clusters"))
-    return (
-        scored.groupBy("dataset_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("s"))
-        .join(n_clusters, "dataset_id")
-        .select("dataset_id", "n", "n_clusters", F.when(F.col("n_clusters") >= 2, F.col("s")).alias("silhouette"))
-    )
-
-
-def _silhouette_by_join(rows: DataFrame, sums: DataFrame, sizes: DataFrame, widths: DataFrame, est_bytes: int) -> DataFrame:
-    """Silhouette for cluster statistics too large to broadcast: joined as one block per data set."""
-    sparse = sums.groupBy("dataset_id", "cluster").agg(
-        F.expr("array_sort(collect_list(struct(i, s)))").alias("e")
-    )
-    stats = (
-        sizes.join(sparse, ["dataset_id", "cluster"], "left")
-        .join(F.broadcast(widths), "dataset_id")  # one row per data set
-        .select(
-            "dataset_id",
-            "cluster",
-            "n",
-            "q",
-            F.coalesce(F.expr("transform(e, x -> x.i)"), F.array().cast("array<int>")).alias("si"),
-            F.coalesce(F.expr("transform(e, x -> x.s)"), F.array().cast("array<double>")).alias("sv"),
-            "n_features",
-        )
-        .select(
-            "dataset_id",
-            "cluster",
-            "n",
-            "q",
-            dense_array(size="n_features", indices="si", vals="sv").alias("s"),
-        )
-    )
-    block = stats.groupBy("dataset_id").agg(
-        F.expr("array_sort(collect_list(struct(cluster, n, q, s)))").alias("cs"),
-        F.count(F.lit(1)).alias("n_clusters"),
-    )
-    per_row = join_block(rows, block, "dataset_id", est_bytes).select(
-        "dataset_id",
-        "n_clusters",
-        F.expr(
-            """transform(cs, c -> struct(c.cluster = cluster AS own, c.n AS n,
-                 aggregate(vals, 0D, (acc, v) -> acc + v * v)
-                 - 2D * aggregate(arrays_zip(indices, vals), 0D, (acc, e) -> acc + e.vals * c.s[e.indices]) / c.n
-                 + c.q / c.n AS d))"""
-        ).alias("ds"),
-    )
-    per_row = per_row.select(
-        "dataset_id",
-        "n_clusters",
-        F.expr("filter(ds, x -> x.own)[0]").alias("own"),
-        F.expr("array_min(transform(filter(ds, x -> NOT x.own), x -> greatest(0D, x.d)))").alias("b"),
-    ).select(
-        "dataset_id",
-        "n_clusters",
-        F.col("own.n").alias("n_own"),
-        F.when(F.col("own.n") > 1, F.greatest(F.lit(0.0), F.col("own.d")) * F.col("own.n") / (F.col("own.n") - 1)).alias("a"),
-        "b",
-    )
-    score = (
-        F.when(F.col("n_own") <= 1, F.lit(0.0))
-        .when(F.col("b").isNull(), F.lit(0.0))
-        .when(F.greatest("a", "b") == 0, F.lit(0.0))
-        .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    )
-    return per_row.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("n_clusters").cast("bigint").alias("n_clusters"),
-        F.avg(score).alias("s"),
-    ).select("dataset_id", "n", "n_clusters", F.when(F.col("n_clusters") >= 2, F.col("s")).alias("silhouette"))
+    sums = entries.groupBy("dataset_id", "cluster", F.col("e.indices").alias("i")).agg(F.sum("e.vals").alias("s")).toPandas()
+    sizes = rows.groupBy("dataset_id", "cluster").agg(F.count(F.lit(1)).alias("n"), F.sum(squared_norm("vals")).alias("q")).toPandas()
+    width = dict(widths.toPandas().itertuples(index=False))
+    models = {}
+    for i, of_one in sizes.sort_values("cluster").groupby("dataset_id"):
+        clusters, n = of_one.cluster.to_numpy(), of_one.n.to_numpy(float)
+        means, own = np.zeros((width[i], len(n))), sums[sums.dataset_id == i]
+        means[own.i, np.searchsorted(clusters, own.cluster)] = own.s
+        models[int(i)] = clusters, n, means / n, of_one.q.to_numpy() / n
+
+    def scores(model, sparse, batch):
+        clusters, n, means, norms = model
+        distances = np.maximum(sparse.sums(np.square(sparse.value))[:, None] - 2.0 * sparse.times(means) + norms, 0.0)
+        own = np.arange(sparse.n), np.searchsorted(clusters, batch.column("cluster").to_numpy())
+        within = distances[own] * n[own[1]] / np.maximum(n[own[1]] - 1, 1)
+        distances[own] = np.inf
+        between = distances.min(axis=1)
+        largest = np.maximum(within, between)
+        counts = (n[own[1]] > 1) & (largest > 0) & np.isfinite(largest)
+        return [np.divide(between - within, largest, out=np.zeros(sparse.n), where=counts)]
+
+    scored = blocks.score(rows, ["dataset_id", "cluster"], models, "score double", scores)
+    found = scored.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("s"))
+    clusters = rows.sparkSession.createDataFrame([(i, len(m[0])) for i, m in models.items()], "dataset_id int, n_clusters bigint")
+    return found.join(F.broadcast(clusters), "dataset_id").select("dataset_id", "n", "n_clusters", F.when(F.col("n_clusters") >= 2, F.col("s")).alias("silhouette"))
 
 
 # --------------------------------------------------------------------------- Gaussian mixtures
@@ -303,41 +135,35 @@ def component_rows(dataset_id: int, model) -> list[tuple]:
 COMPONENT_SCHEMA = "dataset_id int, component int, weight double, mean array<double>, cov array<double>"
 
 
-def density_terms(dataset_id: int, model) -> list[tuple]:
-    """Per component: log weight plus normalising constant, mean and pseudo-inverse covariance.
+def _densities(model) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Per component of some weight: the log of its weighted density at the mean, the mean, and axes scaled to unit variance.
 
-    Uses the eigen-decomposition with the same tolerance MLlib uses for its
-    multivariate normal, so near-singular components behave alike.
+    Directions without variance (to the precision of the covariance) are left out, as in
+    MLlib's multivariate normal, so near-singular components behave alike.
+    """
+    found = []
+    for weight, g in zip(model.weights, model.gaussians):
+        if weight > 0:
+            variances, axes = np.linalg.eigh(g.cov.toArray())
+            some = variances > np.finfo(float).eps * max(variances.max(), 0.0) * len(variances)
+            at_mean = math.log(weight) - 0.5 * (len(variances) * math.log(2 * math.pi) + np.log(variances[some]).sum())
+            found.append((at_mean, g.mean.toArray(), axes[:, some] / np.sqrt(variances[some])))
+    return found
+
+
+def log_densities(rows: DataFrame, models: dict, keep: list[str]) -> DataFrame:
+    """How well mixtures explain rows (dataset_id, indices, vals): ``models`` are MLlib mixtures by data set.
+
+    Returns ``keep`` columns plus log_density, ln(sum_i w_i N(x; mean_i, cov_i)), and
+    max_log_density, the largest term's logarithm. Both stay finite however far a row lies
+    from all components, as the densities themselves are never formed.
     """
-    out = []
-    for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
-        mean = np.asarray([float(x) for x in g.mean])
-        cov = np.asarray(g.cov.toArray(), dtype=float)
-        d = mean.size
-        vals, vecs = np.linalg.eigh(cov)
-        tol = np.finfo(float).eps * max(vals.max(initial=0.0), 0.0) * d
-        keep = vals > tol
-        logdet = float(np.sum(np.log(vals[keep]))) if keep.any() else 0.0
-        inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T if keep.any() else np.zeros((d, d))
-        const = (math.log(w) if w > 0 else float("-inf")) - 0.5 * (d * math.log(2 * math.pi) + logdet)
-        out.append((dataset_id, i, const, mean.tolist(), inv.reshape(-1).tolist()))
-    return out
-
-
-DENSITY_SCHEMA = "dataset_id int, component int, const double, mean array<double>, prec array<double>"
 
+    def explain(model, sparse, _):
+        x = sparse.dense(len(model[0][1]))
+        logs = np.stack([at_mean - 0.5 * np.square((x - mean) @ axes).sum(axis=1) for at_mean, mean, axes in model])
+        largest = logs.max(axis=0)
+        return [largest + np.log(np.exp(logs - largest).sum(axis=0)), largest]
 
-def max_log_density(rows: DataFrame, terms: DataFrame, est_bytes: int, keep: list[str]) -> DataFrame:
-    """Largest ln(w_i N(x; mean_i, cov_i)) over components, for rows with dense ``x``."""
-    block = terms.groupBy("dataset_id").agg(
-        F.expr("transform(array_sort(collect_list(struct(component, const, mean, prec))), c -> struct(c.const AS k, c.mean AS m, c.prec AS p))").alias(
-            "comps"
-        )
-    )
-    joined = join_block(rows, block, "dataset_id", est_bytes)
-    ld = F.expr(
-        """array_max(transform(comps, c -> c.k - 0.5D * aggregate(
-              sequence(0, size(x) * size(x) - 1), 0D,
-              (acc, t) -> acc + (x[t div size(x)] - c.m[t div size(x)]) * c.p[t] * (x[t % size(x)] - c.m[t % size(x)]))))"""
-    )
-    return joined.select(*keep, ld.alias("max_log_density"))
+    found = {i: _densities(m) for i, m in models.items()}
+    return blocks.score(rows, keep, found, "log_density double, max_log_density double", explain)

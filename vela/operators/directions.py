@@ -9,13 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vela.functions.blocks import sparse_products
+from vela.functions.blocks import SparseRows, lists
 
 NOTHING = 1e-9  # of the whole variance; what is below it counts as none
 
@@ -33,9 +33,9 @@ class Directions:
         """Each sparse row's distance from the mean along every component, as ``array<double>``."""
         across, offset = self.loadings.T.copy(), self.loadings @ self.mean
 
-        @F.pandas_udf("array<double>")
-        def run(indices: pd.Series, vals: pd.Series) -> pd.Series:
-            return pd.Series(list(sparse_products(indices, vals, across) - offset))
+        @F.arrow_udf("array<double>")
+        def run(indices: pa.Array, vals: pa.Array) -> pa.Array:
+            return lists(SparseRows(indices, vals).times(across) - offset)
 
         return run(indices, vals)
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml.clustering import GaussianMixtureModel, KMeansModel, LocalLDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vela.functions.vectors import dense_array
 from vela.operators import bayes, cluster, evaluate, prepare, profile, topics, trees
 from vela.operators.directions import main_directions
 from vela.plans.workspace import FitFailed, Workspace
@@ -89,11 +90,6 @@ def _bayes_model(ws: Workspace) -> DataFrame:
     return ws.saved("bayes-model", build)
 
 
-def _bayes_model_bytes(ws: Workspace) -> int:
-    classes = ws.num_classes()
-    return sum(8 * classes.get(d["dataset_id"], 0) * int(d["n_features"]) for d in ws.datasets("count"))
-
-
 def bayes_fit(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed log priors and per-class log feature frequencies for each count data set."""
     return _bayes_model(_ws(spark, root))
@@ -353,27 +349,22 @@ def _kmeans_models(ws: Workspace, k: int = cluster.KMEANS_K) -> dict:
 
 
 def _centres(ws: Workspace, k: int = cluster.KMEANS_K) -> DataFrame:
+    """Every centre with its data set's number of rounds. Later sessions find them here and fit nothing."""
+
     def build():
         rows = []
         for ds_id, model in sorted(_fitted(_kmeans_models(ws, k)).items()):
-            rows += cluster.centre_rows(ds_id, model)
-        return ws.spark.createDataFrame(rows, cluster.CENTRE_SCHEMA)
+            rows += [(*row, int(model.summary.numIter)) for row in cluster.centre_rows(ds_id, model)]
+        return ws.spark.createDataFrame(rows, cluster.CENTRE_SCHEMA + ", iterations int")
 
     return ws.saved(f"kmeans-centres-{k}", build)
 
 
-def _centre_bytes(ws: Workspace, k: int = cluster.KMEANS_K) -> int:
-    return sum(8 * k * int(d["n_features"]) for d in ws.datasets())
-
-
 def _assigned(ws: Workspace, k: int = cluster.KMEANS_K) -> DataFrame:
     """Every usable row (train and test) with its nearest centre, persisted."""
 
     def build():
-        rows = ws.usable().select("example_id", "dataset_id", "label", "part", "indices", "vals")
-        return cluster.assign(
-            rows, _centres(ws, k), _centre_bytes(ws, k), ["example_id", "dataset_id", "label", "part", "indices", "vals"]
-        )
+        return cluster.assign(ws.usable(), _centres(ws, k), ["example_id", "dataset_id", "label", "part", "indices", "vals"])
 
     return ws.saved(f"kmeans-assign-{k}", build)
 
@@ -385,10 +376,8 @@ def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kmeans_report(ws: Workspace, k: int) -> DataFrame:
-    models = _fitted(_kmeans_models(ws, k))
-    info = ws.spark.createDataFrame(
-        [(ds, k, len(m.clusterCenters()), int(m.summary.numIter)) for ds, m in sorted(models.items())],
-        "dataset_id int, k int, k_found int, iterations int",
+    info = _centres(ws, k).groupBy("dataset_id").agg(
+        F.lit(k).alias("k"), F.count(F.lit(1)).cast("int").alias("k_found"), F.max("iterations").alias("iterations")
     )
     cost = (
         _assigned(ws, k).where(F.col("part") == "train").groupBy("dataset_id").agg(F.sum("distance").alias("cost"))
@@ -436,7 +425,7 @@ def _widths(ws: Workspace) -> DataFrame:
 
 def _test_silhouette(ws: Workspace, k: int) -> DataFrame:
     test = _assigned(ws, k).where(F.col("part") == "test")
-    return cluster.silhouette(test, _widths(ws), _centre_bytes(ws, k))
+    return cluster.silhouette(test, _widths(ws))
 
 
 def kmeans_job(spark: SparkSession, root: str) -> DataFrame:
@@ -459,8 +448,7 @@ def silhouette(spark: SparkSession, root: str) -> DataFrame:
     """Mean silhouette of the labelled usable rows, taking each label as a cluster."""
     ws = _ws(spark, root)
     rows = ws.labelled().select("dataset_id", F.col("label_index").alias("cluster"), "indices", "vals")
-    est = sum(8 * ws.num_classes().get(d["dataset_id"], 0) * int(d["n_features"]) for d in ws.datasets())
-    return cluster.silhouette(rows, _widths(ws), est)
+    return cluster.silhouette(rows, _widths(ws))
 
 
 KMEANS_SWEEP_KS = (2, 5, 10, 20, 50, 100, 200)
@@ -522,7 +510,8 @@ def pca_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------- Gaussian mixtures
 def _gmm_models(ws: Workspace) -> dict:
     def fit(ds):
-        return cluster.fit_gmm(ws.fit_frame(ds["dataset_id"], "train"))
+        i = ds["dataset_id"]
+        return ws.kept_model(f"model-gmm-{i}", lambda: cluster.fit_gmm(ws.fit_frame(i)), GaussianMixtureModel.load)[0]
 
     todo = [d for d in ws.datasets("real") if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
     return ws.fit_all("gmm", todo, fit)
@@ -565,31 +554,13 @@ def gmm_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gmm_scored(ws: Workspace, part: str) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-
     parts = []
     for ds_id, model in sorted(_fitted(_gmm_models(ws)).items()):
-        rows = ws.fit_frame(ds_id, part)
-        scored = model.transform(rows).select(
-            "example_id",
-            "dataset_id",
-            "indices",
-            "vals",
-            "size",
-            F.col("prediction").cast("int").alias("prediction"),
-            vector_to_array("probability").alias("probabilities"),
+        scored = model.transform(ws.vectors(ds_id, part)).select(
+            "example_id", "dataset_id", F.col("prediction").cast("int"), vector_to_array("probability").alias("probabilities")
         )
         parts.append(scored.withColumn("probability", F.col("probabilities")[F.col("prediction")]))
-    if not parts:
-        return ws.spark.createDataFrame(
-            [],
-            "example_id bigint, dataset_id int, indices array<int>, vals array<double>, size int, "
-            "prediction int, probabilities array<double>, probability double",
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts, "example_id bigint, dataset_id int, prediction int, probabilities array<double>, probability double", ws.spark)
 
 
 def gmm_assign(spark: SparkSession, root: str) -> DataFrame:
@@ -601,7 +572,9 @@ def gmm_assign(spark: SparkSession, root: str) -> DataFrame:
 
 def project_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Mixture test predictions narrowed to the vector and the assigned component."""
-    return _gmm_scored(_ws(spark, root), "test").select("example_id", "dataset_id", "indices", "vals", "prediction")
+    found = gmm_assign(spark, root).select("example_id", "prediction")
+    rows = _ws(spark, root).usable().where("part = 'test' AND kind = 'real'").join(found, "example_id")
+    return rows.select("example_id", "dataset_id", "indices", "vals", "prediction")
 
 
 def gmm_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -630,13 +603,19 @@ def gmm_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gmm_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """Total log-likelihood of each data set's training rows, from the last expectation step."""
+    """Total log-likelihood of each data set's training rows under its fitted mixture.
+
+    One more expectation step with the fitted components, summed from logarithms: the fit's
+    own figure adds a small constant to every density, which hides how far off a row is.
+    """
     ws = _ws(spark, root)
-    rows = [
-        (ds, int(ws.counts()[ds]["n_train"]), float(m.summary.logLikelihood))
-        for ds, m in sorted(_fitted(_gmm_models(ws)).items())
-    ]
-    return spark.createDataFrame(rows, "dataset_id int, n_train bigint, log_likelihood double")
+
+    def build():
+        train = ws.usable().where("part = 'train'")
+        found = cluster.log_densities(train, _fitted(_gmm_models(ws)), ["dataset_id"])
+        return found.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_train"), F.sum("log_density").alias("log_likelihood"))
+
+    return ws.saved("mixture-likelihoods", build)
 
 
 def gmm_components(spark: SparkSession, root: str) -> DataFrame:
@@ -675,28 +654,27 @@ def gmm_job(spark: SparkSession, root: str) -> DataFrame:
 def gmm_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Test rows no component explains: the posterior is spread evenly over all components."""
     ws = _ws(spark, root)
-    models = _fitted(_gmm_models(ws))
-    terms = []
-    for ds_id, model in sorted(models.items()):
-        terms += cluster.density_terms(ds_id, model)
-    terms_df = spark.createDataFrame(terms, cluster.DENSITY_SCHEMA)
-    flat = _gmm_scored(ws, "test").where(
-        F.col("probability") <= F.lit(1.0) / F.size("probabilities") + F.lit(1e-9)
-    ).withColumn("x", dense_array())
-    est = sum(8 * cluster.GMM_K * (int(d["n_features"]) ** 2 + int(d["n_features"])) for d in ws.datasets("real"))
-    return cluster.max_log_density(flat, terms_df, est, ["example_id", "dataset_id", "probability"])
+    even = F.lit(1.0) / F.size("probabilities") + F.lit(1e-9)
+    found = gmm_assign(spark, root).where(F.col("probability") <= even).select("example_id", "probability")
+    rows = ws.usable().where("part = 'test' AND kind = 'real'").join(found, "example_id")
+    scored = cluster.log_densities(rows, _fitted(_gmm_models(ws)), ["example_id", "dataset_id", "probability"])
+    return scored.drop("log_density")
 
 
 # --------------------------------------------------------------------------- LDA
 def _lda_models(ws: Workspace, k: int = topics.LDA_K) -> dict:
     def fit(ds):
-        # Online LDA samples its input every round; cache it for the fit only.
-        train = ws.fit_frame(ds["dataset_id"], "train").cache()
-        try:
-            topics.reject_bad_counts(train)
-            return topics.fit_lda(train, k=k)
-        finally:
-            train.unpersist()
+        i = ds["dataset_id"]
+
+        def train():
+            topics.reject_bad_counts(ws.usable().where((F.col("dataset_id") == i) & (F.col("part") == "train")))
+            rows = ws.fit_frame(i).cache()  # every round samples it
+            try:
+                return topics.fit_lda(rows, k=k)
+            finally:
+                rows.unpersist()
+
+        return ws.kept_model(f"model-lda-{k}-{i}", train, LocalLDAModel.load)[0]
 
     todo = [d for d in ws.datasets("count") if ws.counts().get(d["dataset_id"], {}).get("n_train", 0) > 0]
     return ws.fit_all(("lda", k), todo, fit)
@@ -747,7 +725,7 @@ def lda_doc_topics(spark: SparkSession, root: str, all_rows: bool = False) -> Da
 
     def build():
         parts = [
-            topics.doc_topics(m, ws.fit_frame(ds, None if all_rows else "test"))
+            topics.doc_topics(m, ws.vectors(ds, None if all_rows else "test"))
             for ds, m in sorted(_fitted(_lda_models(ws)).items())
         ]
         return _union(parts, "example_id bigint, dataset_id int, topic int, weight double", spark)
@@ -759,17 +737,15 @@ def _lda_bounds(ws: Workspace, k: int = topics.LDA_K, part: str | None = None) -
     """dataset_id, n_docs, n_tokens, log_likelihood over the chosen rows, one bound pass each."""
 
     def build():
+        docs = ws.usable() if part is None else ws.usable().where(F.col("part") == part)
+        counts = docs.groupBy("dataset_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
+        )
+        sizes = {r.dataset_id: (r.n, r.t) for r in counts.collect()}
         rows = []
         for ds, m in sorted(_fitted(_lda_models(ws, k)).items()):
-            docs = ws.fit_frame(ds, part).cache()
-            try:
-                stats = docs.agg(
-                    F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("vals", F.lit(0.0), lambda a, v: a + v)).alias("t")
-                ).first()
-                ll = float(m.logLikelihood(docs)) if stats["n"] else 0.0
-            finally:
-                docs.unpersist()
-            rows.append((ds, int(stats["n"]), float(stats["t"] or 0.0), ll))
+            n, tokens = sizes.get(ds, (0, 0.0))
+            rows.append((ds, n, tokens, float(m.logLikelihood(ws.vectors(ds, part))) if n else 0.0))
         return ws.spark.createDataFrame(rows, "dataset_id int, n_docs bigint, n_tokens double, log_likelihood double")
 
     return ws.memo(("lda-bounds", k, part), build)
@@ -1026,8 +1002,6 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     component or dominant topic agrees, and the largest absolute difference in any
     returned probability, confidence, distance or topic weight.
     """
-    from pyspark.ml.clustering import GaussianMixtureModel, KMeansModel, LocalLDAModel
-
     ws = _ws(spark, root)
     fresh = spark.newSession()
     out = []
@@ -1047,7 +1021,7 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     for kind, loader in (("tree", trees.load_tree), ("forest", trees.load_forest)):
         for ds, (model, path) in sorted(_fitted(_fit_classifier(ws, kind)).items()):
             dictionary.where(F.col("dataset_id") == ds).write.parquet(f"{path}-classes-{sinks.new_run_id()}")
-            test = ws.fit_frame(ds, "test", labelled=True)
+            test = ws.vectors(ds, "test").where("label_index IS NOT NULL")
             again = loader(path, fresh)
             a = trees.predictions(model, test, ["example_id"])
             b = trees.predictions(again, test, ["example_id"])
@@ -1059,8 +1033,8 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
     dictionary.write.parquet(f"{nb_path}-classes")
     nb_again = fresh.read.parquet(nb_path)
     test_nb = ws.labelled().where((F.col("part") == "test") & (F.col("kind") == "count"))
-    a = bayes.predict(test_nb, _bayes_model(ws), ["example_id", "dataset_id"], _bayes_model_bytes(ws))
-    b = bayes.predict(test_nb, nb_again, ["example_id", "dataset_id"], _bayes_model_bytes(ws))
+    a = bayes.predict(test_nb, _bayes_model(ws), ["example_id", "dataset_id"])
+    b = bayes.predict(test_nb, nb_again, ["example_id", "dataset_id"])
     for ds in sorted({d["dataset_id"] for d in ws.datasets("count")}):
         compare(ds, "bayes", a.where(F.col("dataset_id") == ds), b.where(F.col("dataset_id") == ds), "prediction", "probability")
 
@@ -1068,25 +1042,21 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
         path = fresh_dir(spark, f"vela-model-kmeans-{ds}")
         model.write().save(path)
         again = KMeansModel.read().session(fresh).load(path)
-        test = ws.fit_frame(ds, "test")
-        rows = test.select("example_id", "dataset_id", "indices", "vals")
+        rows = ws.usable().where((F.col("dataset_id") == ds) & (F.col("part") == "test"))
         cen_a = spark.createDataFrame(cluster.centre_rows(ds, model), cluster.CENTRE_SCHEMA)
         cen_b = fresh.createDataFrame(cluster.centre_rows(ds, again), cluster.CENTRE_SCHEMA)
-        est = _centre_bytes(ws)
         compare(
             ds, "kmeans",
-            cluster.assign(rows, cen_a, est, ["example_id"]),
-            cluster.assign(rows, cen_b, est, ["example_id"]),
+            cluster.assign(rows, cen_a, ["example_id"]),
+            cluster.assign(rows, cen_b, ["example_id"]),
             "cluster", "distance",
         )
 
-    from pyspark.ml.functions import vector_to_array
-
     for ds, model in sorted(_fitted(_gmm_models(ws)).items()):
         path = fresh_dir(spark, f"vela-model-gmm-{ds}")
         model.write().save(path)
         again = GaussianMixtureModel.read().session(fresh).load(path)
-        test = ws.fit_frame(ds, "test")
+        test = ws.vectors(ds, "test")
         sa = model.transform(test).select("example_id", "prediction", F.posexplode(vector_to_array("probability")).alias("k", "p"))
         sb = again.transform(test).select("example_id", "prediction", F.posexplode(vector_to_array("probability")).alias("k", "p"))
         j = sa.alias("a").join(sb.alias("b"), ["example_id", "k"])
@@ -1101,7 +1071,7 @@ def model_persist_rescore(spark: SparkSession, root: str) -> DataFrame:
         path = fresh_dir(spark, f"vela-model-lda-{ds}")
         model.write().save(path)
         again = LocalLDAModel.read().session(fresh).load(path)
-        test = ws.fit_frame(ds, "test")
+        test = ws.vectors(ds, "test")
         ta = topics.doc_topics(model, test)
         tb = topics.doc_topics(again, test)
         j = ta.alias("a").join(tb.alias("b"), ["example_id", "topic"])
@@ -1132,13 +1102,13 @@ def stream_invalid_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
     """Nearest centre of the fitted k-means model for each arriving usable example."""
     ws = _ws(spark, root)
-    return stream_jobs.stream_kmeans_assign(spark, root, _centres(ws), _centre_bytes(ws))
+    return stream_jobs.stream_kmeans_assign(spark, root, _centres(ws), ws.version)
 
 
 def stream_bayes_score(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes score of each arriving usable example of a count data set."""
     ws = _ws(spark, root)
-    return stream_jobs.stream_bayes_score(spark, root, _bayes_model(ws), _bayes_model_bytes(ws))
+    return stream_jobs.stream_bayes_score(spark, root, _bayes_model(ws), ws.version)
 
 
 def stream_ingest_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vela.functions.split import DEFAULT_SEED
-from vela.functions.vectors import read_vectors, stored_vector, with_features
+from vela.functions.vectors import compact, read_vectors, stored_vector
 from vela.operators import prepare
 from vela.session import complete_outputs, input_version, read_table, work_dir
 
@@ -175,21 +175,16 @@ class Workspace:
         return self.memo(key, lambda: self._fit_frame(dataset_id, part, labelled))
 
     def _fit_frame(self, dataset_id: int, part: str | None, labelled: bool) -> DataFrame:
-        ds = next(d for d in self.catalog() if d["dataset_id"] == dataset_id)
-        base = self.labelled() if labelled else self.usable()
-        rows = base.where(F.col("dataset_id") == dataset_id)
-        if part is not None:
-            rows = rows.where(F.col("part") == part)
+        rows = self.vectors(dataset_id, part)
         n = self.counts().get(dataset_id, {}).get("n_rows", 0)
         parts = max(MIN_FIT_PARTITIONS, math.ceil(n / ROWS_PER_FIT_PARTITION))
-        rows = rows.repartition(parts, "example_id").sortWithinPartitions("example_id")
-        cols = [F.col(c) for c in ("example_id", "dataset_id", "label", "indices", "vals", "size", "part")]
         if labelled:
             # Nominal metadata tells MLlib the class count, so 100+ classes train.
             classes = max(1, self.num_classes().get(dataset_id, 1))
             meta = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-            cols.append(F.col("label_index").cast("double").alias("label_index", metadata=meta))
-        return with_features(rows.select(*cols), int(ds["n_features"]))
+            rows = rows.where("label_index IS NOT NULL").withColumn("label_index", F.col("label_index").cast("double").alias("label_index", metadata=meta))
+        rows = rows.repartition(parts, "example_id").sortWithinPartitions("example_id")
+        return compact(rows, next(int(d["n_features"]) for d in self.catalog() if d["dataset_id"] == dataset_id))
 
     def vectors(self, dataset_id: int, part: str | None = None) -> DataFrame:
         """One data set's usable rows as MLlib vectors, read as they are stored: nothing is shuffled or expanded.

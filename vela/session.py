@@ -55,28 +55,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
-
-# Largest model block (bytes) that is broadcast to every task; larger blocks are shuffle-joined.
-BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-def join_block(rows: DataFrame, block: DataFrame, on, est_bytes: int, how: str = "inner") -> DataFrame:
-    """Join a per-data-set model block to rows, broadcasting it only when its size bound allows."""
-    if est_bytes <= BROADCAST_BYTES:
-        from pyspark.sql import functions as F
-
-        return rows.join(F.broadcast(block), on, how)
-    return rows.join(block, on, how)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame that arrives in fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many splits and are left alone, so this shuffle
-    only ever happens for small inputs (for example one file with a single row group
-    whose per-row work would otherwise run in one task).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

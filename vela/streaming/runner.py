@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vela.session import complete_outputs
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     if not written(df.sparkSession, out, batch_id):
         df.write.parquet(f"{out.rstrip('/')}/batch_id={batch_id}/try={uuid.uuid4().hex}")
@@ -32,7 +37,13 @@ def run(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
 ) -> None:
-    """Process everything available now, then stop; ``handle`` writes one micro-batch."""
+    """Process everything available now, then stop; ``handle`` writes one micro-batch.
+
+    State is kept in RocksDB, on the executors' disks, unless the session names a store of its own.
+    """
+    session = stream.sparkSession
+    if session.conf.get(STATE_STORE, IN_MEMORY) == IN_MEMORY:
+        session.conf.set(STATE_STORE, ROCKSDB)
     q = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
