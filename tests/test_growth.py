@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vela.functions import libsvm
+from vela.operators import cluster, topics
 from vela.plans import queries as q
 from vela.plans.workspace import Workspace
 from vela.session import complete_outputs, work_dir
@@ -54,6 +55,37 @@ def test_streams_read_every_file_in_any_order(spark, data_dir, root):
     assert found == q.invalid_examples(spark, root).count() > 0
 
 
+def test_scored_streams_follow_the_model_of_the_grown_table(spark, data_dir, root):
+    q.stream_kmeans_assign(spark, root).count()
+    grow(spark, data_dir, root)
+    streamed = {r.example_id: r.cluster for r in q.stream_kmeans_assign(spark, root).collect()}
+    expected = {r.example_id: r.cluster for r in q.kmeans_assign(spark, root).collect()}
+    assert expected and {i: streamed[i] for i in expected} == expected
+    aside = jobs.kmeans_quarantine(spark, root, Workspace.of(spark, root).version)
+    assert sorted(aside.collect()) == sorted(q.invalid_examples(spark, root).select("example_id", "dataset_id", "reason").collect())
+
+
+def test_a_restart_fits_no_model_again(spark, root, monkeypatch):
+    def results():
+        found = [q.kmeans_fit(spark, root), q.gmm_fit(spark, root), q.lda_fit(spark, root)]
+        return [sorted(map(str, f.collect())) for f in found]
+
+    before = results()
+    Workspace._cache.clear()
+    for module, fit in ((cluster, "fit_kmeans"), (cluster, "fit_gmm"), (topics, "fit_lda")):
+        monkeypatch.setattr(module, fit, None)
+    assert results() == before and all(before)
+
+
+def test_scoring_shuffles_nothing(spark, root):
+    ws = Workspace.of(spark, root)
+    real, count = (ws.datasets(kind)[0]["dataset_id"] for kind in ("real", "count"))
+    mixture, topic = q._gmm_models(ws)[real], q._lda_models(ws)[count]
+    plans = [mixture.transform(ws.vectors(real, "test")), topics.doc_topics(topic, ws.vectors(count, "test"))]
+    plans.append(cluster.assign(ws.usable(), q._centres(ws), ["example_id"]))
+    assert not any("Exchange" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
+
+
 def test_lines_that_land_before_their_delivery_is_described(spark, data_dir, root):
     source = f"{data_dir}/sf0.001"
     os.symlink(f"{source}/svm_lines.parquet", f"{root}/svm_lines.parquet")
