@@ -95,6 +95,15 @@ def test_weighted_samples(spark, documents):
     assert sum(r.near_edited for r in rows.values()) > 0.4 * len(rows) > sum(r.near_next for r in rows.values())
 
 
+def test_weighted_samples_of_repeated_and_missing_ids(spark, tmp_path):
+    rows = [(7, "a b c d e f"), (5, "same words here"), (5, "same words here"), (None, "no id at all"), (None, None), (2, "g h i j k l")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.weighted_samples(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.n_chars) for r in found) == sorted((str(i), len(t or "")) for i, t in rows)
+    twins = [r for r in found if r.doc_id == 5]
+    assert twins[0].fingerprint == twins[1].fingerprint and {r.near_next for r in twins} == {0.0, 1.0}
+
+
 def test_learned_queries(spark, documents):
     langs = {r["doc_id"]: r["lang"] for r in pq.read_table(f"{ROOT}/documents.parquet").to_pylist()}
     rows = rows_of(queries.languages(spark, ROOT))

@@ -108,13 +108,16 @@ def weighted_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The edited copy has the last third of its characters replaced by as many from the
     beginning of the next document, in descending order of ids; the first one follows the last.
+    Each row is a document of its own: those with equal ids follow one another, and those
+    without an id come last.
     """
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = followers(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), "doc_id")
+    row = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    docs = read_table(spark, sf_dir, "documents").select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    order = followers(docs.select("row", F.char_length("text").cast("long").alias("n_chars")), "row")
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    heads = docs.join(order.select(F.col("doc_id").alias("owner"), "n_chars", F.col("next_id").alias("doc_id")), "doc_id")
-    heads = heads.select(F.col("owner").alias("doc_id"), "n_chars", F.substring("text", F.lit(1), third).alias("head"))
-    both = docs.join(heads, "doc_id")
+    heads = docs.join(order.select(F.col("row").alias("owner"), "n_chars", F.col("next_id").alias("row")), "row")
+    heads = heads.select(F.col("owner").alias("row"), "n_chars", F.substring("text", F.lit(1), third).alias("head"))
+    both = docs.join(heads, "row")
     # The texts share all words before the cut; the word that it goes through belongs to what follows.
     size = F.col("n_chars").cast("int") - third
     shared, tail = F.substring("text", F.lit(1), size), F.substring("text", size + 1, third)
@@ -125,13 +128,13 @@ def weighted_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.struct(F.concat(torn, tail).alias("part"), F.lit(True).alias("own"), F.lit(False).alias("edited")),
         F.struct(F.concat(torn, "head").alias("part"), F.lit(False).alias("own"), F.lit(True).alias("edited")),
     )
-    parts = both.select("doc_id", F.explode(cuts).alias("c")).select("doc_id", "c.*")
-    prints = sampling.fingerprints(parts, ["doc_id"], "part", ["own", "edited"])
-    digests = both.select("doc_id", "n_chars", F.sha2(F.concat(shared, "head"), 256).alias("edited_sha256"))
-    found = prints.join(digests, "doc_id").checkpoint()
-    following = order.select("doc_id", "next_id").join(found.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following")), "next_id")
-    return found.join(following.select("doc_id", "following"), "doc_id").select(
-        "doc_id",
+    parts = both.select("row", F.explode(cuts).alias("c")).select("row", "c.*")
+    prints = sampling.fingerprints(parts, ["row"], "part", ["own", "edited"])
+    digests = both.select("row", "n_chars", F.sha2(F.concat(shared, "head"), 256).alias("edited_sha256"))
+    found = prints.join(digests, "row").checkpoint()
+    following = order.select("row", "next_id").join(found.select(F.col("row").alias("next_id"), F.col("own").alias("following")), "next_id")
+    return found.join(following.select("row", "following"), "row").select(
+        "row.doc_id",
         "n_chars",
         "edited_sha256",
         sampling.as_text(F.col("own")).alias("fingerprint"),
