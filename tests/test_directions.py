@@ -6,6 +6,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from vela.operators import directions
 from vela.operators.directions import main_directions
 from vela.plans import queries as q
 from vela.plans.workspace import Workspace
@@ -51,3 +52,10 @@ def test_coordinates_of_all_examples_are_written(spark, data_dir):
         np.testing.assert_allclose(np.stack(rows.coordinates).var(axis=0, ddof=1), along.variance, rtol=1e-6, atol=1e-6)
         loadings = np.stack(along.loadings)
         np.testing.assert_allclose(loadings @ loadings.T, np.eye(len(along)), atol=1e-9)
+
+
+def test_products_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(directions, "BLOCK_CELLS", 12)
+    x = np.arange(70.0).reshape(14, 5) % 4
+    centred = x - [1, 0, 2, 0, 5]
+    np.testing.assert_allclose(directions.products(table(spark, x).repartition(3), np.array([1.0, 0, 2, 0, 5])), centred.T @ centred)
