@@ -188,6 +188,6 @@ class LabelledVectors:
     def _lda(self, **settings):
         train = self.rows("train").cache()  # every round samples it
         try:
-            return (model := topics.fit_lda(train, **settings)), model.logPerplexity(self.rows())
+            return (model := topics.fit_lda(train, **settings)), topics.log_perplexity(model, self.rows())
         finally:
             train.unpersist()
