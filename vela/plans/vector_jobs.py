@@ -182,8 +182,7 @@ class LabelledVectors:
         return model, ClusteringEvaluator().evaluate(found)
 
     def _gmm(self, **settings):
-        model = cluster.fit_gmm(self.rows("train"), **settings)
-        return model, model.summary.logLikelihood
+        return cluster.fit_gmm(self.rows("train"), **settings)
 
     def _lda(self, **settings):
         train = self.rows("train").cache()  # every round samples it
