@@ -1,8 +1,10 @@
 """How work on large data sets is divided."""
 
+from pyspark.sql import functions as F
+
 from vela.operators import cluster
 from vela.plans import queries as q
-from vela.plans import workspace
+from vela.plans import validation, workspace
 from vela.plans.workspace import Workspace
 
 
@@ -24,3 +26,12 @@ def test_arrivals_are_checked_once_for_moving_centres(spark, data_dir, monkeypat
     kept.clear()
     assert q.streaming_kmeans(spark, root).count() > 0
     assert kept and all(kept)
+
+
+def test_validation_gives_trees_partitions_by_width(spark, data_dir, monkeypatch):
+    ws = Workspace(spark, f"{data_dir}/sf0.001")
+    ds = max(ws.datasets(), key=lambda d: d["n_features"])
+    rows = validation._vectors(ws).where(F.col("dataset_id") == ds["dataset_id"])
+    monkeypatch.setattr(workspace, "CELLS_PER_TREE_PARTITION", ws.counts()[ds["dataset_id"]]["n_rows"] * ds["n_features"] // 20)
+    dealt = validation._train(ws, rows, ds["dataset_id"])
+    assert dealt.rdd.getNumPartitions() >= 20 and dealt.count() == rows.count()
